@@ -1,0 +1,212 @@
+"""Decoding image bytes to 8-bit RGB rasters inside tasks.
+
+A small per-row helper: PNG (every colour type, bit depths 1-16, all five row
+filters, Adam7 interlacing, CRC and completeness checks) and uncompressed BMP
+(24- and 32-bit). Other formats are reported as undecodable.
+
+``decode`` returns ``(height, width, rgb, converted)`` or ``None``; ``rgb`` is a
+``uint8`` array of shape (height, width, 3); ``converted`` is true when the source
+was not 8-bit three-channel RGB (grey, alpha, palette or 16-bit) and was converted.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_ALLOWED_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# Adam7 passes: (row start, column start, row step, column step).
+_ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+
+
+class DecodeError(ValueError):
+    pass
+
+
+def _paeth(a: int, b: int, c: int) -> int:
+    p = a + b - c
+    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+    if pa <= pb and pa <= pc:
+        return a
+    return b if pb <= pc else c
+
+
+def _unfilter(raw: memoryview, pos: int, rows: int, row_bytes: int, bpp: int) -> tuple[np.ndarray, int]:
+    out = np.zeros((rows, row_bytes), dtype=np.uint8)
+    prev = np.zeros(row_bytes, dtype=np.uint8)
+    for y in range(rows):
+        if pos + 1 + row_bytes > len(raw):
+            raise DecodeError("image data too short")
+        ftype = raw[pos]
+        line = np.frombuffer(raw[pos + 1:pos + 1 + row_bytes], dtype=np.uint8).copy()
+        pos += 1 + row_bytes
+        if ftype == 0:
+            cur = line
+        elif ftype == 1:
+            n = row_bytes // bpp
+            cur = (np.cumsum(line[: n * bpp].reshape(n, bpp).astype(np.int64), axis=0) & 0xFF).astype(np.uint8).ravel()
+        elif ftype == 2:
+            cur = (line.astype(np.int64) + prev) & 0xFF
+            cur = cur.astype(np.uint8)
+        elif ftype in (3, 4):
+            cur = bytearray(line.tobytes())
+            up = prev.tobytes()
+            for i in range(row_bytes):
+                a = cur[i - bpp] if i >= bpp else 0
+                b = up[i]
+                if ftype == 3:
+                    cur[i] = (cur[i] + ((a + b) >> 1)) & 0xFF
+                else:
+                    c = up[i - bpp] if i >= bpp else 0
+                    cur[i] = (cur[i] + _paeth(a, b, c)) & 0xFF
+            cur = np.frombuffer(bytes(cur), dtype=np.uint8)
+        else:
+            raise DecodeError(f"bad filter type {ftype}")
+        out[y] = cur
+        prev = out[y]
+    return out, pos
+
+
+def _samples(rows: np.ndarray, width: int, depth: int, channels: int) -> np.ndarray:
+    """Unpacked samples of shape (rows, width, channels) as uint16."""
+    h = rows.shape[0]
+    if depth == 8:
+        return rows[:, : width * channels].reshape(h, width, channels).astype(np.uint16)
+    if depth == 16:
+        v = rows[:, : width * channels * 2].reshape(h, width * channels, 2).astype(np.uint16)
+        return ((v[..., 0] << 8) | v[..., 1]).reshape(h, width, channels)
+    bits = np.unpackbits(rows, axis=1)
+    per = bits[:, : width * channels * depth].reshape(h, width * channels, depth)
+    weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint16)
+    return (per.astype(np.uint16) * weights).sum(axis=2).reshape(h, width, channels).astype(np.uint16)
+
+
+def decode_png(data: bytes):
+    if len(data) < 8 or data[:8] != PNG_SIGNATURE:
+        raise DecodeError("not a PNG")
+    view = memoryview(data)
+    pos = 8
+    ihdr = None
+    palette = None
+    idat = []
+    seen_end = False
+    first = True
+    while pos < len(data):
+        if pos + 8 > len(data):
+            raise DecodeError("truncated chunk header")
+        (length,) = struct.unpack(">I", view[pos:pos + 4])
+        ctype = bytes(view[pos + 4:pos + 8])
+        end = pos + 12 + length
+        if end > len(data):
+            raise DecodeError("truncated chunk")
+        body = bytes(view[pos + 8:pos + 8 + length])
+        (crc,) = struct.unpack(">I", view[pos + 8 + length:end])
+        if zlib.crc32(ctype + body) & 0xFFFFFFFF != crc:
+            raise DecodeError("bad CRC")
+        if first and ctype != b"IHDR":
+            raise DecodeError("IHDR must come first")
+        first = False
+        if ctype == b"IHDR":
+            if length != 13:
+                raise DecodeError("bad IHDR")
+            ihdr = struct.unpack(">IIBBBBB", body)
+        elif ctype == b"PLTE":
+            if length % 3:
+                raise DecodeError("bad palette")
+            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
+        elif ctype == b"IDAT":
+            idat.append(body)
+        elif ctype == b"IEND":
+            seen_end = True
+            pos = end
+            break
+        pos = end
+    if ihdr is None or not seen_end or not idat:
+        raise DecodeError("incomplete PNG")
+    width, height, depth, color, comp, filt, interlace = ihdr
+    if width == 0 or height == 0 or color not in _CHANNELS or depth not in _ALLOWED_DEPTHS[color]:
+        raise DecodeError("unsupported header")
+    if comp != 0 or filt != 0 or interlace not in (0, 1):
+        raise DecodeError("unsupported method")
+    if color == 3 and palette is None:
+        raise DecodeError("missing palette")
+    d = zlib.decompressobj()
+    try:
+        raw = d.decompress(b"".join(idat))
+    except zlib.error as exc:
+        raise DecodeError(str(exc)) from exc
+    if not d.eof:
+        raise DecodeError("truncated image data")
+    channels = _CHANNELS[color]
+    bpp = max(1, channels * depth // 8)
+    mv = memoryview(raw)
+    if interlace == 0:
+        row_bytes = (width * channels * depth + 7) // 8
+        rows, _ = _unfilter(mv, 0, height, row_bytes, bpp)
+        samples = _samples(rows, width, depth, channels)
+    else:
+        samples = np.zeros((height, width, channels), dtype=np.uint16)
+        p = 0
+        for y0, x0, dy, dx in _ADAM7:
+            pw = (width - x0 + dx - 1) // dx if width > x0 else 0
+            ph = (height - y0 + dy - 1) // dy if height > y0 else 0
+            if pw == 0 or ph == 0:
+                continue
+            row_bytes = (pw * channels * depth + 7) // 8
+            rows, p = _unfilter(mv, p, ph, row_bytes, bpp)
+            samples[y0::dy, x0::dx] = _samples(rows, pw, depth, channels)
+    converted = not (color == 2 and depth == 8)
+    if color == 3:
+        idx = samples[..., 0].astype(np.int64)
+        if idx.max(initial=0) >= len(palette):
+            raise DecodeError("palette index out of range")
+        return height, width, palette[idx], True
+    if depth == 16:
+        samples = samples >> 8
+    elif depth < 8:
+        samples = samples * (255 // ((1 << depth) - 1))
+    s8 = samples.astype(np.uint8)
+    if color in (0, 4):
+        rgb = np.repeat(s8[..., :1], 3, axis=2)
+    else:
+        rgb = s8[..., :3]
+    return height, width, np.ascontiguousarray(rgb), converted
+
+
+def decode_bmp(data: bytes):
+    if len(data) < 54 or data[:2] != b"BM":
+        raise DecodeError("not a BMP")
+    offset = struct.unpack("<I", data[10:14])[0]
+    width, height = struct.unpack("<ii", data[18:26])
+    planes, bits, compression = struct.unpack("<HHI", data[26:34])
+    if planes != 1 or bits not in (24, 32) or compression not in (0, 3) or width <= 0 or height == 0:
+        raise DecodeError("unsupported BMP")
+    h = abs(height)
+    stride = ((width * bits // 8) + 3) & ~3
+    if offset + stride * h > len(data):
+        raise DecodeError("truncated BMP")
+    px = np.frombuffer(data, dtype=np.uint8, count=stride * h, offset=offset).reshape(h, stride)
+    px = px[:, : width * bits // 8].reshape(h, width, bits // 8)
+    rgb = px[..., [2, 1, 0]]
+    if height > 0:
+        rgb = rgb[::-1]
+    return h, width, np.ascontiguousarray(rgb), bits != 24
+
+
+def decode(data) -> tuple[int, int, np.ndarray, bool] | None:
+    """Decode bytes to an RGB raster, or ``None`` when they are not a complete valid image."""
+    if data is None:
+        return None
+    data = bytes(data)
+    try:
+        if data[:8] == PNG_SIGNATURE:
+            return decode_png(data)
+        if data[:2] == b"BM":
+            return decode_bmp(data)
+    except (DecodeError, struct.error, ValueError, IndexError):
+        return None
+    return None
