@@ -1,6 +1,6 @@
 -- Files and bytes copied per request, elapsed seconds and bytes per second.
 WITH p AS (
-  SELECT request_id, dest, rel_path, arg_max(bytes, attempt) AS bytes FROM (
+  SELECT request_id, dest, rel_path, arg_max_null(bytes, attempt) AS bytes FROM (
     SELECT request_id, dest, rel_path, attempt, max(bytes) AS bytes FROM transfer_log WHERE action = 'copied' GROUP BY ALL)
   GROUP BY ALL
 ),
