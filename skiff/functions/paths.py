@@ -43,20 +43,30 @@ def join_path(base, rel) -> Column:
 
 
 def dir_prefixes(c) -> Column:
-    """Every prefix of the path that ends in '/', shortest first, excluding the path itself.
+    """Every prefix of the path that ends in '/', shortest first (an array).
 
-    A path of depth d yields d prefixes, so exploding them multiplies rows by a bounded
-    factor; it turns "path starts with a directory" into an equality join.
+    A path with d slashes yields d prefixes. For exploding, prefer
+    :func:`prefix_count` with :func:`nth_prefix`, which stay in generated code.
     """
     c = _col(c)
     parts = F.split(c, "/", -1)
-    n = F.size(parts)
     return F.transform(
-        F.sequence(F.lit(1), n - 1),
+        F.sequence(F.lit(1), F.size(parts) - 1),
         lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")),
     )
 
 
+def prefix_indexes(c) -> Column:
+    """1..d for a path with d slashes (empty when it has none), to explode into prefixes."""
+    n = slash_count(c)
+    return F.when(n >= 1, F.sequence(F.lit(1), n.cast("int")))
+
+
+def nth_prefix(path_col: str, i_col: str) -> Column:
+    """The prefix of the path column up to and including its ``i``-th '/' (both column names)."""
+    return F.expr(f"concat(substring_index(`{path_col}`, '/', `{i_col}`), '/')")
+
+
 def file_name(c) -> Column:
     """Text after the last '/'."""
     return F.regexp_extract(_col(c), r"([^/]*)$", 1)

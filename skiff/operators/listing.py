@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiff.functions.paths import dir_prefixes, depth, join_path, strip_trailing_slash
+from skiff.functions.paths import depth, join_path, nth_prefix, prefix_indexes, strip_trailing_slash
 from skiff.operators.joins import small_side
 
 
@@ -49,7 +49,14 @@ def path_prefixes(listing: DataFrame, path_col: str = "path", include_self: bool
     ``include_self``.
     """
     p = F.col(path_col) if include_self else F.regexp_replace(F.col(path_col), "/$", "")
-    return listing.withColumn("prefix", F.explode(dir_prefixes(p)))
+    # Explode slash positions (a generator), then cut each prefix with a plain string
+    # function, so the per-row work stays in generated code.
+    return (
+        listing.withColumn("_p", p)
+        .withColumn("_i", F.explode(prefix_indexes(F.col("_p"))))
+        .withColumn("prefix", nth_prefix("_p", "_i"))
+        .drop("_i", "_p")
+    )
 
 
 def entries_under(listing: DataFrame, requests: DataFrame, request_cols: list[str]) -> DataFrame:
