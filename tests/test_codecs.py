@@ -1,0 +1,65 @@
+"""The PNG and BMP decoder against images written by the test's own encoder."""
+
+import struct
+
+import numpy as np
+import pytest
+
+from pngs import encode_png
+from skiff.sources.codecs import decode
+
+RNG = np.random.default_rng(7)
+
+
+@pytest.mark.parametrize("ftype", [0, 1, 2, 3, 4, -1])
+@pytest.mark.parametrize("interlace", [0, 1])
+def test_rgb8_every_filter(ftype, interlace):
+    img = RNG.integers(0, 256, size=(9, 13, 3))
+    h, w, rgb, converted = decode(encode_png(img, 2, 8, ftype, interlace))
+    assert (h, w) == (9, 13) and not converted
+    assert np.array_equal(rgb, img.astype(np.uint8))
+
+
+def test_grey_alpha_palette_and_16_bit_are_converted():
+    g = RNG.integers(0, 256, size=(5, 6, 1))
+    _, _, rgb, conv = decode(encode_png(g, 0, 8))
+    assert conv and np.array_equal(rgb, np.repeat(g, 3, axis=2).astype(np.uint8))
+    rgba = RNG.integers(0, 256, size=(4, 4, 4))
+    _, _, rgb, conv = decode(encode_png(rgba, 6, 8))
+    assert conv and np.array_equal(rgb, rgba[..., :3].astype(np.uint8))
+    ga = RNG.integers(0, 256, size=(3, 7, 2))
+    _, _, rgb, conv = decode(encode_png(ga, 4, 8))
+    assert conv and np.array_equal(rgb, np.repeat(ga[..., :1], 3, axis=2).astype(np.uint8))
+    pal = RNG.integers(0, 256, size=(4, 3))
+    idx = RNG.integers(0, 4, size=(6, 5, 1))
+    _, _, rgb, conv = decode(encode_png(idx, 3, 2, palette=pal))
+    assert conv and np.array_equal(rgb, pal[idx[..., 0]].astype(np.uint8))
+    deep = RNG.integers(0, 65536, size=(3, 3, 3))
+    _, _, rgb, conv = decode(encode_png(deep, 2, 16))
+    assert conv and np.array_equal(rgb, (deep >> 8).astype(np.uint8))
+    bw = RNG.integers(0, 2, size=(4, 9, 1))
+    _, _, rgb, _ = decode(encode_png(bw, 0, 1))
+    assert np.array_equal(rgb[..., 0], (bw[..., 0] * 255).astype(np.uint8))
+
+
+def test_truncated_corrupt_and_other_bytes_do_not_decode():
+    good = encode_png(RNG.integers(0, 256, size=(8, 8, 3)), 2, 8)
+    assert decode(good) is not None
+    assert decode(good[:-12]) is None          # no IEND
+    assert decode(good[: len(good) // 2]) is None
+    bad_crc = bytearray(good)
+    bad_crc[20] ^= 0xFF                       # header byte changed, CRC no longer matches
+    assert decode(bytes(bad_crc)) is None
+    assert decode(b"") is None
+    assert decode(b"plain text, made up for the test\n") is None
+    assert decode(None) is None
+
+
+def test_bmp_24_bit_bottom_up():
+    img = RNG.integers(0, 256, size=(3, 5, 3)).astype(np.uint8)
+    stride = (5 * 3 + 3) & ~3
+    rows = b"".join(img[y, :, ::-1].tobytes().ljust(stride, b"\0") for y in range(2, -1, -1))
+    header = b"BM" + struct.pack("<IHHI", 54 + len(rows), 0, 0, 54)
+    info = struct.pack("<IiiHHIIiiII", 40, 5, 3, 1, 24, 0, len(rows), 0, 0, 0, 0)
+    h, w, rgb, conv = decode(header + info + rows)
+    assert (h, w) == (3, 5) and not conv and np.array_equal(rgb, img)
