@@ -79,6 +79,14 @@ def extension(name) -> Column:
     return F.lower(ext)
 
 
+def image_extension(name) -> Column:
+    """Lower-cased text after the last '.' of a file name ('' when there is no '.').
+
+    Unlike :func:`extension`, a leading dot counts: '.png' has the extension 'png'.
+    """
+    return F.lower(F.regexp_extract(_col(name), r"\.([^.]*)$", 1))
+
+
 def slash_count(c) -> Column:
     c = _col(c)
     return F.length(c) - F.length(F.regexp_replace(c, "/", ""))
@@ -91,4 +99,4 @@ def depth(rel_path) -> Column:
 
 
 def has_image_extension(name) -> Column:
-    return extension(name).isin(*IMAGE_EXTENSIONS)
+    return image_extension(name).isin(*IMAGE_EXTENSIONS)

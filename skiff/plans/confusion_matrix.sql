@@ -4,7 +4,7 @@ WITH s AS (
     SELECT file_id, string_split(substr(path, length('s3a://vision-stage-22/tenclass/') + 1), '/') AS p, p[1] AS split, p[2] AS class_name, p[3] AS name
     FROM image_files WHERE starts_with(path, 's3a://vision-stage-22/tenclass/'))
   WHERE len(p) = 3 AND split IN ('train', 'val') AND class_name <> '' AND name <> ''
-    AND lower(regexp_extract(name, '^.+\.([^.]*)$', 1)) IN ('jpg', 'jpeg', 'png', 'ppm', 'bmp', 'pgm', 'tif', 'tiff', 'webp')
+    AND lower(regexp_extract(name, '\.([^.]*)$', 1)) IN ('jpg', 'jpeg', 'png', 'ppm', 'bmp', 'pgm', 'tif', 'tiff', 'webp')
 ),
 voc AS (SELECT class_name, CAST(row_number() OVER (ORDER BY class_name) - 1 AS INTEGER) AS label
         FROM (SELECT DISTINCT class_name FROM s WHERE split = 'train')),

@@ -5,7 +5,7 @@ WITH s AS (
            p[1] AS split, p[2] AS class_name, p[3] AS file_name
     FROM image_files WHERE starts_with(path, 's3a://vision-stage-22/tenclass/'))
   WHERE len(p) = 3 AND split IN ('train', 'val') AND class_name <> '' AND file_name <> ''
-    AND lower(regexp_extract(file_name, '^.+\.([^.]*)$', 1)) IN ('jpg', 'jpeg', 'png', 'ppm', 'bmp', 'pgm', 'tif', 'tiff', 'webp')
+    AND lower(regexp_extract(file_name, '\.([^.]*)$', 1)) IN ('jpg', 'jpeg', 'png', 'ppm', 'bmp', 'pgm', 'tif', 'tiff', 'webp')
 ),
 e AS (SELECT * FROM s, (VALUES (0), (1), (2)) ep(epoch))
 SELECT CAST(epoch AS INTEGER) AS epoch, file_id, split,

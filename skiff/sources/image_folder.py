@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skiff.functions.paths import IMAGE_EXTENSIONS, extension
+from skiff.functions.paths import IMAGE_EXTENSIONS, image_extension
 
 SPLITS = ("train", "val")
 
@@ -37,7 +37,7 @@ def image_samples(files: DataFrame, root: str) -> DataFrame:
     Extension case does not matter; class names keep their case; content is not inspected.
     """
     p = parse_paths(files, root)
-    return p.where(F.col("split").isNotNull() & extension("file_name").isin(*IMAGE_EXTENSIONS))
+    return p.where(F.col("split").isNotNull() & image_extension("file_name").isin(*IMAGE_EXTENSIONS))
 
 
 def class_vocabulary(samples: DataFrame) -> DataFrame:
