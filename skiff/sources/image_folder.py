@@ -61,3 +61,37 @@ def file_labels(files: DataFrame, root: str) -> DataFrame:
     return label_samples(image_samples(files.select("file_id", "path"), root)).where(
         F.col("label").isNotNull()
     ).select("file_id", "split", "label")
+
+
+def read_image_folder(spark, root: str, splits: tuple[str, ...] = SPLITS) -> DataFrame:
+    """Scan a real labelled image folder ``<root>/<split>/<class>/<file>`` into sample rows.
+
+    Only the requested split folders are read (a partition prune by path); Spark's
+    binary file source lists and reads them in parallel. Returns the ``image_files``
+    layout (file_id, path, size, mtime_ms, content) restricted to samples, plus split,
+    class_name and file_name. file_id is a 64-bit hash of the path.
+    """
+    base = root.rstrip("/") + "/"
+    frames = []
+    for split in splits:
+        df = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(base + split)
+        )
+        frames.append(df)
+    files = frames[0]
+    for f in frames[1:]:
+        files = files.unionByName(f)
+    files = files.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.col("length").alias("size"),
+        (F.unix_micros("modificationTime") / 1000).cast("long").alias("mtime_ms"),
+        "content",
+    )
+    # The source reports local files as 'file:/...'; compare with the root in that form.
+    prefix = base if ("://" in base or base.startswith("file:")) else "file:" + base
+    prefix = prefix.replace("file:///", "file:/").replace("file://", "file:/")
+    files = files.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/"))
+    return image_samples(files, prefix)

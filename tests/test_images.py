@@ -117,3 +117,24 @@ def test_train_augment_shapes(decoded):
     assert all(len(r.tensor) == 3 * 8 * 8 for r in out)
     again = {r.file_id: r.tensor for r in I.train_augment(decoded.where("ok"), 42, 0, size=(8, 8)).collect()}
     assert all(again[r.file_id] == r.tensor for r in out)
+
+
+def test_read_image_folder_from_disk(spark, scratch):
+    import os
+
+    from skiff.sources.image_folder import label_samples, read_image_folder
+
+    # Made-up folder: two classes, one class missing from val, a non-image and a stray file.
+    layout = {"train/cat/a.png": 1, "train/cat/B.PNG": 2, "train/dog/c.png": 3, "val/cat/d.png": 4,
+              "val/cat/notes.txt": None, "train/loose.png": 5}
+    for rel, seed in layout.items():
+        p = os.path.join(scratch, "imgs", rel)
+        os.makedirs(os.path.dirname(p), exist_ok=True)
+        body = b"text made up for the test" if seed is None else encode_png(
+            np.random.default_rng(seed).integers(0, 256, size=(4, 4, 3)), 2, 8)
+        with open(p, "wb") as fh:
+            fh.write(body)
+    s = label_samples(read_image_folder(spark, os.path.join(scratch, "imgs")))
+    got = sorted((r.split, r.class_name, r.file_name, r.label) for r in s.collect())
+    assert got == [("train", "cat", "B.PNG", 0), ("train", "cat", "a.png", 0), ("train", "dog", "c.png", 1),
+                   ("val", "cat", "d.png", 0)]
