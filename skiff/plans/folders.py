@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 
 from skiff.operators.sampling import batch_slots, epoch_order, shard_slots
 from skiff.sources.image_folder import SPLITS, image_samples, label_samples
+from skiff.plans.settings import IMAGE_ROOT, SEED, WORLD_SIZE, BATCH_SIZE
 from skiff.sources.tables import Tables
 
-# Listing root of the labelled image table (``<root><split>/<class>/<file>``).
-IMAGE_ROOT = "s3a://vision-stage-22/tenclass/"
-SEED = 42
-WORLD_SIZE = 4
-BATCH_SIZE = 32
-
 
 def _samples(spark: SparkSession, tables_dir: str, cols=("file_id", "path", "size")) -> DataFrame:
     return image_samples(Tables(spark, tables_dir)("image_files").select(*cols), IMAGE_ROOT)

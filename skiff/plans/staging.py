@@ -23,6 +23,7 @@ from skiff.operators.listing import (
     nonempty_dirs,
     path_prefixes,
 )
+from skiff.operators.joins import join_small, small_side
 from skiff.sources.tables import Tables
 
 _REQ_COLS = ["request_id", "mode", "destination", "destinations", "checkpoint", "full_refresh",
@@ -176,9 +177,9 @@ def fanout_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, listing = _inputs(spark, tables_dir)
     e = _creatable(t, listing, ["fanout"])
     targets = _fanout_targets(t("copy_requests"))
-    # Both sides are keyed by request; the targets side is small (requests x targets),
-    # adaptive execution broadcasts it after measuring it.
-    j = e.select("request_id", "rel_path", "is_dir", "size").join(targets, "request_id")
+    # One request may hold most entries: the targets side (requests x targets) is
+    # broadcast after a size check, or salted by entry when it is large.
+    j = join_small(e.select("request_id", "rel_path", "is_dir", "size"), targets, "request_id", salt_cols=["rel_path"])
     return j.select(
         "request_id",
         "dest",
@@ -288,12 +289,12 @@ def validate_copy_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = t("copy_requests")
     src = strip_trailing_slash("source_path")
     req = req.withColumn("src", src)
-    # Sources that have at least one listed path below them.
-    prefixes = (
-        path_prefixes(t("tree_entries").select("path"), include_self=True)
-        .select(F.col("prefix").alias("sp")).distinct()
-    )
-    req = req.join(prefixes, F.concat(F.col("src"), F.lit("/")) == F.col("sp"), "left")
+    # Sources with at least one listed path below them: explode listing prefixes, keep
+    # those equal to a request's source (broadcast request side), then deduplicate.
+    wanted, _ = small_side(req.select(F.concat(F.col("src"), F.lit("/")).alias("sp")).distinct())
+    prefixes = path_prefixes(t("tree_entries").select("path"), include_self=True).select(F.col("prefix").alias("sp"))
+    found = prefixes.join(wanted, "sp", "left_semi").distinct()
+    req = req.join(found, F.concat(F.col("src"), F.lit("/")) == F.col("sp"), "left")
     dests = F.when(
         F.col("mode") == "fanout",
         F.filter("destinations", lambda d: d.isNotNull() & (d != "")),
