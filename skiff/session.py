@@ -80,10 +80,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Python code that runs in tasks (grouped folds, decoders, copy workers) is pickled
     by reference to its module, so executors need the package. It is zipped once per
-    application on the driver and added with ``addPyFile``, which serves it to every
-    executor.
+    application into the shared checkpoint folder and added with ``addPyFile``, which
+    distributes it to every executor.
     """
-    import tempfile
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -91,19 +91,19 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    if is_local(root):
-        out_dir = local_dir(scratch_path(spark, "pyfiles"))
-        os.makedirs(out_dir, exist_ok=True)
-    else:
-        # addPyFile reads the archive on the driver only; executors fetch it from Spark.
-        out_dir = tempfile.mkdtemp(prefix="skiff-pyfiles-")
-    zpath = os.path.join(out_dir, "skiff.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zpath)
+    from skiff.sources.files import filesystem_for
+
+    target = f"{scratch_path(spark, 'pyfiles')}/skiff.zip"
+    fs, path = filesystem_for(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(path if is_local(target) else target)
     _SHIPPED.add(app)
