@@ -393,3 +393,22 @@ def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.groupBy("root").agg(q.alias("q")).select(
         "root", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def copy_task_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How even each request's copy tasks are: tasks, files and bytes of the largest task
+    against the mean, from the next-fit packing of its current files.
+
+    A max/mean far above 1 means a few tasks will run long; lowering max_bytes or
+    max_paths for that request evens them out.
+    """
+    bins = balance_files(spark, tables_dir)
+    per_bin = bins.groupBy("request_id", "bin").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("weight").alias("weight")
+    )
+    return per_bin.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.max("n_files").alias("max_files"),
+        F.max("weight").alias("max_weight"),
+        F.avg("weight").alias("mean_weight"),
+    ).withColumn("imbalance", F.col("max_weight") / F.col("mean_weight"))
