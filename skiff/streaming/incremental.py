@@ -2,11 +2,11 @@
 
 Each job reads a growing table as a file stream, keeps per-key state in Spark's
 state store (checkpointed under a folder the caller names, so a stopped job resumes
-where it left off), and writes the keys a micro-batch updated to a sink table,
-one folder per batch id. A replayed batch overwrites its own folder, and every
-per-key state is monotone (a max or a min), so reading the sink and taking the
-max per key gives the same answer however often batches were replayed: restarts
-never double count.
+where it left off), and writes the keys a micro-batch updated to a sink table, one
+new folder per batch attempt. Every per-key state is monotone (a max or a min), so
+reading the sink and taking the max (or min) per key gives the same answer however
+often batches were replayed: restarts never double count, and since a replay adds
+a folder instead of overwriting one, nothing written earlier is ever removed.
 
 ``run_until_caught_up`` processes everything available and stops (a scheduled
 incremental run); the same query with a processing-time trigger runs continuously.
@@ -16,6 +16,7 @@ Late rows are never dropped: no watermark is set, because every late row counts.
 from __future__ import annotations
 
 import os
+import uuid
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,13 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def run_until_caught_up(updates: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> None:
     """Run a streaming aggregation in update mode until all available input is processed.
 
-    Every micro-batch's updated keys go to ``<sink>/batch=<id>``, overwritten on replay.
+    Every micro-batch's updated keys go to a new folder ``<sink>/batch=<id>-<attempt>``;
+    a replay adds a folder with the same keys, which the max/min per key absorbs.
     """
     checkpoint_root(updates.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{sink}/batch={batch_id}-{uuid.uuid4().hex[:12]}")
 
     w = (
         updates.writeStream.outputMode("update")

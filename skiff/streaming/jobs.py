@@ -8,6 +8,8 @@ functions run a pass from a fresh checkpoint and return the final result table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,7 +158,9 @@ def continuous_sync_update(spark: SparkSession, listing_path: str, state_dir: st
     fresh = versions.dropDuplicates(["path", "mtime_ms"]).select("path", "mtime_ms", "size", "listed_at")
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/copy_queue/batch={batch_id}")
+        # Deduplicated versions of one batch id are the same on a replay; a reader keeps
+        # one row per (path, mtime_ms).
+        batch.write.mode("errorifexists").parquet(f"{state_dir}/copy_queue/batch={batch_id}-{uuid.uuid4().hex[:12]}")
 
     (
         fresh.writeStream.outputMode("append")

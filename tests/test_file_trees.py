@@ -88,10 +88,19 @@ def test_copy_sync_fanout_move_remove_round_trips(spark, scratch):
     fanout_copy(spark, "file:" + src, ["file:" + o for o in outs] + ["file:" + outs[0]])
     assert all(digest_tree(o) == digest_tree(src) for o in outs)
 
+    # Only trees made by the library in this run may be removed or moved away.
+    with pytest.raises(PermissionError):
+        remove_tree(spark, "file:" + src)
+    with pytest.raises(PermissionError):
+        move_tree(spark, "file:" + src, "file:" + os.path.join(scratch, "elsewhere"))
+    assert os.path.exists(src) and not os.path.exists(os.path.join(scratch, "elsewhere"))
+
+    staged = os.path.join(scratch, "staged")
+    copy_tree(spark, "file:" + src, "file:" + staged)
     moved = os.path.join(scratch, "moved")
-    before = digest_tree(src)
-    move_tree(spark, "file:" + src, "file:" + moved)
-    assert digest_tree(moved) == before and not os.path.exists(src)
+    before = digest_tree(staged)
+    move_tree(spark, "file:" + staged, "file:" + moved)
+    assert digest_tree(moved) == before and not os.path.exists(staged)
 
     found, status = remove_tree(spark, "file:" + moved)
     assert found and not os.path.exists(moved)
