@@ -39,7 +39,7 @@ def test_members_rejects_and_last_wins(spark):
         (1, "s3a://made-up/a.zip", make_zip(members + [("top/empty/", b"")])),
         (2, "s3a://made-up/b.TGZ", tgz),
         (3, "s3a://made-up/c.tar", make_tar(members, gz=False)),
-        (4, "s3a://made-up/d.tar.gz", tgz[: len(tgz) // 2]),
+        (4, "s3a://made-up/d.tar.gz", tgz[: len(tgz) // 2]),  # deliberately truncated for the test
         (5, "s3a://made-up/e.rar", b"whatever"),
     ]
     df = spark.createDataFrame(rows, "archive_id long, uri string, content binary")

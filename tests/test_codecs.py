@@ -48,7 +48,7 @@ def test_truncated_corrupt_and_other_bytes_do_not_decode():
     assert decode(good[:-12]) is None          # no IEND
     assert decode(good[: len(good) // 2]) is None
     bad_crc = bytearray(good)
-    bad_crc[20] ^= 0xFF                       # header byte changed, CRC no longer matches
+    bad_crc[20] ^= 0xFF                       # deliberately corrupted for the test: CRC no longer matches
     assert decode(bytes(bad_crc)) is None
     assert decode(b"") is None
     assert decode(b"plain text, made up for the test\n") is None
