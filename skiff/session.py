@@ -62,7 +62,10 @@ def local_dir(uri: str) -> str:
 
 
 def is_local(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri and ":" not in uri.split("/")[0]
+    """True for ``file:`` URIs and plain paths, false for other schemes (hdfs://, s3a://, ...)."""
+    if uri.startswith("file:") or uri.startswith("/"):
+        return True
+    return "://" not in uri and ":" not in uri.split("/")[0]
 
 
 def env_cores(default: int = 8) -> int:
