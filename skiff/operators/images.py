@@ -199,7 +199,7 @@ def _map_images(df: DataFrame, fn, out_schema: T.StructType) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            rows = [fn(r) for r in batch.to_pylist()]
+            rows = [o for o in (fn(r) for r in batch.to_pylist()) if o is not None]
             cols = [_arrow_column([r[i] for r in rows], f.dataType) for i, f in enumerate(fields)]
             yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in fields])
 
@@ -251,25 +251,40 @@ def resized_values(df: DataFrame, size=OUTPUT_SIZE) -> DataFrame:
     return _map_images(df.select("file_id", "height", "width", "data"), fn, schema)
 
 
-def val_tensors(df: DataFrame, size=OUTPUT_SIZE, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Validation transform: resize to ``size``, scale to [0, 1], normalise; channel-major floats."""
+def val_tensors(df: DataFrame, size=OUTPUT_SIZE, extra: tuple[str, ...] = (), from_content: bool = False) -> DataFrame:
+    """Validation transform: resize to ``size``, scale to [0, 1], normalise; channel-major floats.
+
+    With ``from_content`` rows carry compressed ``content``, decoded in the same pass
+    (undecodable rows are dropped).
+    """
     fields = [T.StructField("file_id", T.LongType())]
     fields += [df.schema[c] for c in extra]
     fields.append(T.StructField("tensor", T.ArrayType(T.FloatType())))
     schema = T.StructType(fields)
 
     def fn(r):
-        img = _raster(r['data'], r['height'], r['width'])
+        if from_content:
+            d = decode(r["content"])
+            if d is None:
+                return None
+            img = d[2]
+        else:
+            img = _raster(r['data'], r['height'], r['width'])
         t = to_chw(resize(img, size[0], size[1]), normalise=True)
         return (int(r['file_id']), *[r[c] for c in extra], t)
 
-    return _map_images(df.select("file_id", "height", "width", "data", *extra), fn, schema)
+    cols = ("file_id", "content") if from_content else ("file_id", "height", "width", "data")
+    return _map_images(df.select(*cols, *extra), fn, schema)
 
 
 def train_augment(df: DataFrame, seed: int, epoch: int, size=OUTPUT_SIZE, as_tensor: bool = True,
-                  flip: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+                  flip: bool = True, extra: tuple[str, ...] = (), from_content: bool = False) -> DataFrame:
     """Training transform: random resized crop, random horizontal flip (``flip``), then either a
-    normalised channel-major tensor (``as_tensor``) or the raster rounded to bytes."""
+    normalised channel-major tensor (``as_tensor``) or the raster rounded to bytes.
+
+    With ``from_content`` the rows carry compressed ``content`` and are decoded in the
+    same pass (undecodable rows are dropped), so decoded pixels never cross a shuffle.
+    """
     fields = [T.StructField("file_id", T.LongType())]
     fields += [df.schema[c] for c in extra]
     fields += [
@@ -283,7 +298,13 @@ def train_augment(df: DataFrame, seed: int, epoch: int, size=OUTPUT_SIZE, as_ten
     schema = T.StructType(fields)
 
     def fn(r):
-        img = _raster(r['data'], r['height'], r['width'])
+        if from_content:
+            d = decode(r["content"])
+            if d is None:
+                return None
+            img = d[2]
+        else:
+            img = _raster(r['data'], r['height'], r['width'])
         key = int(r['file_id'])
         top, left, ch, cw = crop_box(img.shape[0], img.shape[1], seed, epoch, key)
         out = resize(img[top:top + ch, left:left + cw], size[0], size[1])
@@ -296,7 +317,8 @@ def train_augment(df: DataFrame, seed: int, epoch: int, size=OUTPUT_SIZE, as_ten
             payload = np.clip(np.rint(out), 0, 255).astype(np.uint8).tobytes()
         return (key, *[r[c] for c in extra], epoch, top, left, ch, cw, flipped, payload)
 
-    return _map_images(df.select("file_id", "height", "width", "data", *extra), fn, schema)
+    cols = ("file_id", "content") if from_content else ("file_id", "height", "width", "data")
+    return _map_images(df.select(*cols, *extra), fn, schema)
 
 
 _STATS = T.StructType([
