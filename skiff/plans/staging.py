@@ -385,14 +385,33 @@ def approx_distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Roots with at most this many files get exact quantiles from a sorted list (a bounded
+# collect); larger roots use the approximate percentile, whose rank error (n / 10000)
+# stays far inside the 1% tolerance.
+EXACT_QUANTILE_MAX_FILES = 10000
+
+
 def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of current file sizes per root."""
+    """Median, 90th and 99th percentile of current file sizes per root.
+
+    The value of rank floor(q * (n - 1)) in ascending order: exact for roots of up to
+    10,000 files, within a rank error of n / 10,000 above that.
+    """
     _, listing = _inputs(spark, tables_dir)
-    f = listing.where(~F.col("is_dir") & F.col("size").isNotNull())
-    q = F.percentile_approx("size", [0.5, 0.9, 0.99], 10000)
-    return f.groupBy("root").agg(q.alias("q")).select(
-        "root", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
-    )
+    f = listing.where(~F.col("is_dir") & F.col("size").isNotNull()).select("root", "size")
+    n = f.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
+    f = f.join(n, "root")
+    qs = (0.5, 0.9, 0.99)
+    small = f.where(F.col("n") <= EXACT_QUANTILE_MAX_FILES).groupBy("root", "n").agg(
+        F.array_sort(F.collect_list("size")).alias("s")
+    ).select("root", *[
+        F.element_at("s", (F.floor(F.lit(q) * (F.col("n") - 1)) + 1).cast("int")).alias(c)
+        for q, c in zip(qs, ("p50", "p90", "p99"))
+    ])
+    large = f.where(F.col("n") > EXACT_QUANTILE_MAX_FILES).groupBy("root").agg(
+        F.percentile_approx("size", list(qs), 10000).alias("q")
+    ).select("root", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+    return small.unionByName(large)
 
 
 def copy_task_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
