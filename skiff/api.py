@@ -141,9 +141,13 @@ def make_batches(df: DataFrame, world_size: int, batch_size: int = 32) -> DataFr
 
 # ------------------------------------------------------------------ images
 
-def decode_images(samples: DataFrame, on_error: str = "fail") -> DataFrame:
-    """RGB rasters of (file_id, content) rows; ``on_error='mark'`` keeps bad files with ok = false."""
-    return _img.decode_images(samples, on_error)
+def decode_images(samples, on_error: str = "fail", spark: SparkSession | None = None) -> DataFrame:
+    """RGB rasters of (file_id, content) rows, or of the samples of an image folder when
+    ``samples`` is a root path (then ``spark`` is needed); ``on_error='mark'`` keeps bad
+    files with ok = false instead of failing."""
+    if isinstance(samples, str):
+        samples = read_image_folder(spark, samples)
+    return _img.decode_images(samples.select("file_id", "content"), on_error)
 
 
 def resize(df: DataFrame, height: int = 224, width: int = 224) -> DataFrame:

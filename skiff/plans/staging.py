@@ -24,6 +24,7 @@ from skiff.operators.listing import (
     path_prefixes,
 )
 from skiff.operators.joins import join_small, small_side
+from skiff.session import checkpoint_root
 from skiff.sources.tables import Tables
 
 _REQ_COLS = ["request_id", "mode", "destination", "destinations", "checkpoint", "full_refresh",
@@ -192,7 +193,9 @@ def fanout_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def move_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a move may delete: confirmed files, then directories left empty, then the root."""
     t, listing = _inputs(spark, tables_dir)
-    e = _request_entries(t, listing, ["move"]).select("request_id", "path", "rel_path", "is_dir", "src_prefix")
+    checkpoint_root(spark)
+    # Entries feed three branches (files, directories, roots): write them once.
+    e = _request_entries(t, listing, ["move"]).select("request_id", "path", "rel_path", "is_dir", "src_prefix").checkpoint()
     confirmed = (
         t("transfer_log").where(F.col("action") == "copied").select("request_id", "rel_path").distinct()
     )
@@ -221,7 +224,9 @@ def remove_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deletion phases of each remove request: files, directories deepest first, then the root."""
     t, listing = _inputs(spark, tables_dir)
     req = t("copy_requests").where(F.col("mode") == "remove").select("request_id")
-    e = _request_entries(t, listing, ["remove"]).select("request_id", "rel_path", "is_dir")
+    checkpoint_root(spark)
+    # Entries feed the depth, phase and root branches: write them once.
+    e = _request_entries(t, listing, ["remove"]).select("request_id", "rel_path", "is_dir").checkpoint()
     e = e.withColumn(
         "dir_depth", F.when(F.col("is_dir"), F.length("rel_path") - F.length(F.regexp_replace("rel_path", "/", "")))
     )
