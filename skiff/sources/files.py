@@ -49,7 +49,7 @@ def uri_prefix(uri: str) -> str:
         return ""
     scheme, rest = uri.split("://", 1)
     host = rest.split("/", 1)[0]
-    return f"{scheme}://{host}" if scheme not in ("hdfs", "viewfs") else f"{scheme}://{host}"
+    return f"{scheme}://{host}"
 
 
 def _list_dirs(root_uri: str):
