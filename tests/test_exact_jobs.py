@@ -125,3 +125,53 @@ def test_archive_jobs(spark, folder):
                 exp_samples[(aid, name)] = (parts[1], parts[2], len(body), brute.md5(body))
     assert {k: (v.is_dir, v.size, v.md5) for k, v in members.items()} == exp_members
     assert {k: (v.split, v.class_name, v.size, v.md5) for k, v in samples.items()} == exp_samples
+
+
+def test_approx_distinct_paths_within_five_percent(spark, folder):
+    from skiff.plans import staging
+
+    exact = {}
+    for r in brute.table(folder, "tree_entries"):
+        exact.setdefault(r["root"], set()).add(r["path"])
+    got = {r.root: r.n_paths_est for r in staging.approx_distinct_paths(spark, folder).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in exact.items())
+
+
+def test_prepare_val_images_matches_numpy(spark, folder):
+    val = brute.decoded(folder, "val")
+    labels = brute.vocab(folder)
+    got = {r.file_id: r for r in images.prepare_val_images(spark, folder).collect()}
+    assert set(got) == set(val)
+    mean = np.array([0.485, 0.456, 0.406])[:, None, None]
+    std = np.array([0.229, 0.224, 0.225])[:, None, None]
+
+    def weights(n, m=224):
+        s = n / m
+        i = (np.arange(m) + 0.5) * s
+        w = np.clip(1 - np.abs(np.arange(n)[None, :] + 0.5 - i[:, None]) / max(s, 1), 0, None)
+        return w / w.sum(axis=1, keepdims=True)
+
+    for fid in sorted(val)[:12]:
+        s, rgb = val[fid]
+        x = rgb.astype(float)
+        out = np.stack([weights(x.shape[0]) @ x[:, :, c] @ weights(x.shape[1]).T for c in range(3)])
+        exp = (out / 255.0 - mean) / std
+        assert got[fid].label == labels.get(s["class_name"])
+        assert np.allclose(np.array(got[fid].tensor).reshape(3, 224, 224), exp, atol=1e-5)
+
+
+def test_training_criteria_at_scale(spark, data_dir):
+    # With at least 1,000 training rows: fitted head >= 0.75 validation accuracy; Adam run >= 0.70
+    # at epoch 2 with every validation loss below ln 10.
+    folder = os.path.join(data_dir, "sf0.1")
+    X, y = brute.feature_rows(folder, "train")
+    assert len(y) >= 1000
+    head = sorted(training.fit_linear_head(spark, folder).collect())
+    W = np.array([r.weights for r in head])
+    b = np.array([r.bias for r in head])
+    Xv, yv = brute.feature_rows(folder, "val")
+    assert np.mean(np.argmax(Xv @ W.T + b, axis=1) == yv) >= 0.75
+    fit = {r.epoch: r for r in training.fit_classifier(spark, folder).collect()}
+    assert fit[2].val_acc >= 0.70 and all(r.val_loss < math.log(10) for r in fit.values())
+    assert all(r.steps == math.ceil(math.ceil(len(y) / 4) / 32) for r in fit.values())
