@@ -1,10 +1,11 @@
 """Image operators: decode, resize, crop, flip, scale and normalise, as Arrow-batched tasks.
 
-Pixels are the one place where Python runs: each operator is a ``mapInPandas`` over
-small Arrow batches, doing NumPy work per image. Keys, labels and random draws stay
-in Spark columns, so shuffles and joins move ids, never pixels. Every random choice
-is a hash of (seed, epoch, file_id, purpose), so a retried task redraws the same
-augmentation.
+Pixels are the one place where Python runs: each operator is an Arrow-batched
+``mapInPandas``/``mapInArrow`` pass doing NumPy work per image. Keys, labels, order and
+flip draws are Spark columns, so shuffles and joins move ids and compressed bytes,
+never decoded pixels. Every random choice, including the crop boxes drawn inside the
+task (they depend on the decoded size), is a hash of (seed, epoch, file_id, purpose),
+so a retried task redraws the same augmentation.
 """
 
 from __future__ import annotations
