@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiff.functions.paths import depth, join_path, nth_prefix, prefix_indexes, strip_trailing_slash
+from skiff.functions.paths import depth, join_path, nth_prefix, prefix_indexes, slash_count, strip_trailing_slash
 from skiff.operators.joins import small_side
 
 
@@ -59,6 +59,19 @@ def path_prefixes(listing: DataFrame, path_col: str = "path", include_self: bool
     )
 
 
+def prefixes_at(listing: DataFrame, depths: list[int], path_col: str = "path") -> DataFrame:
+    """One row per listing row and prefix of its path at each of ``depths`` (number of '/').
+
+    Only proper prefixes: a path needs more than d slashes (a directory path, ending in
+    '/', more than d + 1) to have a prefix of depth d below which it lies.
+    """
+    p = F.regexp_replace(F.col(path_col), "/$", "")
+    n = slash_count(p)
+    cands = F.array(*[F.when(n >= d, F.concat(F.substring_index(p, "/", d), F.lit("/"))) for d in depths]) \
+        if depths else F.array().cast("array<string>")
+    return listing.withColumn("prefix", F.explode(F.filter(cands, lambda x: x.isNotNull())))
+
+
 def entries_under(listing: DataFrame, requests: DataFrame, request_cols: list[str]) -> DataFrame:
     """Current entries strictly below each request's source.
 
@@ -69,8 +82,14 @@ def entries_under(listing: DataFrame, requests: DataFrame, request_cols: list[st
     which would put a whole root in one task). Adds ``rel_path``.
     """
     req = with_source(requests).select("src_prefix", *request_cols)
-    req_side, _ = small_side(req)
-    exploded = path_prefixes(listing)
+    req_side, small = small_side(req)
+    if small:
+        # Only prefixes as deep as some source can match: cut just those (a handful of
+        # depths, read from the small request side) instead of every level of every path.
+        depths = sorted({int(r[0]) for r in req.select(slash_count("src_prefix")).distinct().collect()})
+        exploded = prefixes_at(listing, depths)
+    else:
+        exploded = path_prefixes(listing)
     joined = exploded.join(req_side, exploded["prefix"] == req_side["src_prefix"])
     return joined.withColumn(
         "rel_path", F.expr("substring(path, length(src_prefix) + 1)")
