@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skiff.functions.paths import depth, join_path, nth_prefix, prefix_indexes, slash_count, strip_trailing_slash
-from skiff.operators.joins import small_side
+from skiff.operators.joins import BROADCAST_MAX_ROWS
 
 
 def current_listing(entries: DataFrame) -> DataFrame:
@@ -82,13 +82,15 @@ def entries_under(listing: DataFrame, requests: DataFrame, request_cols: list[st
     which would put a whole root in one task). Adds ``rel_path``.
     """
     req = with_source(requests).select("src_prefix", *request_cols)
-    req_side, small = small_side(req)
-    if small:
+    # One small job proves the request side small and reads the source depths.
+    stats = req.agg(F.count(F.lit(1)).alias("n"), F.collect_set(slash_count("src_prefix")).alias("d")).first()
+    if stats["n"] <= BROADCAST_MAX_ROWS:
+        req_side = F.broadcast(req)
         # Only prefixes as deep as some source can match: cut just those (a handful of
-        # depths, read from the small request side) instead of every level of every path.
-        depths = sorted({int(r[0]) for r in req.select(slash_count("src_prefix")).distinct().collect()})
-        exploded = prefixes_at(listing, depths)
+        # depths) instead of every level of every path.
+        exploded = prefixes_at(listing, sorted(int(x) for x in stats["d"]))
     else:
+        req_side = req
         exploded = path_prefixes(listing)
     joined = exploded.join(req_side, exploded["prefix"] == req_side["src_prefix"])
     return joined.withColumn(
