@@ -117,3 +117,18 @@ def test_stage_table_reads_back_the_same_rows(spark, scratch):
     assert sorted(out.collect()) == sorted(df.collect())
     assert os.path.exists(os.path.join(scratch, "copy", "_SUCCESS"))
     assert sorted(spark.read.parquet(os.path.join(scratch, "t2")).collect()) == sorted(df.collect())
+
+
+def test_file_gone_after_listing_is_vanished(spark, scratch):
+    from skiff.operators.copying import copy_entries, creatable_entries, plan_bins
+
+    src = os.path.join(scratch, "src")
+    build_tree(src)
+    manifest = list_tree(spark, "file:" + src).checkpoint()
+    plan = plan_bins(creatable_entries(manifest), max_paths=3)
+    os.remove(os.path.join(src, "a", "two.txt"))
+    out = os.path.join(scratch, "out")
+    status = {r.rel_path: r.action for r in copy_entries(plan, "file:" + src, ["file:" + out]).collect()}
+    assert status["a/two.txt"] == "vanished" and status["a/b/one.txt"] == "copied"
+    assert not os.path.exists(os.path.join(out, "a", "two.txt"))
+    assert not any(f.endswith(".tmp") for _, _, fs in os.walk(out) for f in fs)
