@@ -1,8 +1,9 @@
 """Streaming jobs over the staging status log, the metric log and the tree listings.
 
-Each ``*_stream`` function runs one incremental pass (until the available input is
-processed) with its state checkpointed under ``checkpoint``; calling it again with
-the same checkpoint processes only new files. The ``(spark, tables_dir)`` job
+Each ``*_update`` function runs one incremental pass (until the available input is
+processed, in micro-batches of at most ``max_files_per_trigger`` files when given) with
+its state checkpointed under ``state_dir``; calling it again with the same folder
+processes only new files. The ``(spark, tables_dir)`` job
 functions run a pass from a fresh checkpoint and return the final result table.
 """
 
@@ -30,10 +31,10 @@ _PAIR_STATE = T.StructType([
 ])
 
 
-def transfer_progress_update(spark: SparkSession, log_path: str, state_dir: str) -> None:
+def transfer_progress_update(spark: SparkSession, log_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Fold new status-log files into per-(request, dest, rel_path) state: the greatest-attempt
     copy and the latest finish time."""
-    log = read_stream(spark, log_path)
+    log = read_stream(spark, log_path, max_files_per_trigger)
     updates = log.groupBy("request_id", "dest", "rel_path").agg(
         F.max(F.when(F.col("action") == "copied", F.struct("attempt", "bytes"))).alias("copied"),
         F.max("finished_at").alias("last_at"),
@@ -72,9 +73,9 @@ _METRIC_STATE = T.StructType([
 ])
 
 
-def metrics_board_update(spark: SparkSession, metrics_path: str, state_dir: str) -> None:
+def metrics_board_update(spark: SparkSession, metrics_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Fold new metric files into the latest rank 0 point per run and key."""
-    m = read_stream(spark, metrics_path).where(F.col("rank") == 0)
+    m = read_stream(spark, metrics_path, max_files_per_trigger).where(F.col("rank") == 0)
     updates = m.groupBy("run_id", "key").agg(F.max(F.struct("step", "ts", "value")).alias("latest"))
     run_until_caught_up(updates, f"{state_dir}/sink", f"{state_dir}/checkpoint")
 
@@ -102,9 +103,9 @@ _LOSS_STATE = T.StructType([
 ])
 
 
-def loss_alerts_update(spark: SparkSession, metrics_path: str, state_dir: str) -> None:
+def loss_alerts_update(spark: SparkSession, metrics_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Fold new metric files into the non-finite training losses per run, step and rank."""
-    m = read_stream(spark, metrics_path)
+    m = read_stream(spark, metrics_path, max_files_per_trigger)
     bad = m.where((F.col("key") == "train_loss") & (F.isnan("value") | (F.abs("value") == F.lit(float("inf")))))
     updates = bad.groupBy("run_id", "step", "rank").agg(F.min("ts").alias("first_ts"))
     run_until_caught_up(updates, f"{state_dir}/sink", f"{state_dir}/checkpoint")
@@ -143,7 +144,7 @@ _VERSION_STATE = T.StructType([
 ])
 
 
-def continuous_sync_update(spark: SparkSession, listing_path: str, state_dir: str) -> None:
+def continuous_sync_update(spark: SparkSession, listing_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Fold new listing files into file versions (path, mtime_ms) and record each new version
     for copying exactly once.
 
@@ -151,7 +152,7 @@ def continuous_sync_update(spark: SparkSession, listing_path: str, state_dir: st
     seen) that appends each version to the copy queue the first time it appears, and
     an aggregation keeping each version's earliest listing row.
     """
-    entries = read_stream(spark, listing_path)
+    entries = read_stream(spark, listing_path, max_files_per_trigger)
     versions = entries.where(~F.col("path").endswith("/") & F.col("mtime_ms").isNotNull())
     updates = versions.groupBy("path", "mtime_ms").agg(F.min(F.struct("listed_at", "entry_id", "size")).alias("first"))
     run_until_caught_up(updates, f"{state_dir}/sink", f"{state_dir}/checkpoint")
