@@ -44,3 +44,20 @@ def test_metrics_board_matches_batch(spark, data_dir, scratch):
     metrics_board_update(spark, os.path.join(folder, "run_metrics.parquet"), state)
     metrics_board_update(spark, os.path.join(folder, "run_metrics.parquet"), state)
     assert metrics_board(spark, state).count() == len(exp)
+
+
+def test_loss_alerts_in_one_file_micro_batches(spark, data_dir, scratch):
+    from skiff.streaming.jobs import loss_alerts, loss_alerts_update
+
+    m = spark.read.parquet(os.path.join(data_dir, "odd", "run_metrics.parquet"))
+    src = os.path.join(scratch, "metrics")
+    m.repartition(5).write.parquet(src)
+    state = os.path.join(scratch, "alerts")
+    loss_alerts_update(spark, src, state, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in loss_alerts(spark, state).collect())
+    bad = m.where((F.col("key") == "train_loss") & (F.isnan("value") | (F.abs("value") == float("inf"))))
+    pairs = bad.groupBy("run_id", "step", "rank").agg(F.min("ts").alias("ts"))
+    first = pairs.groupBy("run_id").agg(F.min("step").alias("first_step"), F.count(F.lit(1)).alias("n"))
+    exp = first.join(pairs, "run_id").where(F.col("step") == F.col("first_step")).groupBy(
+        "run_id", "first_step", "n").agg(F.min("ts").alias("first_ts"))
+    assert got == sorted((r.run_id, r.first_step, r.first_ts, r.n) for r in exp.collect())
