@@ -1,8 +1,9 @@
 """Decoding image bytes to 8-bit RGB rasters inside tasks.
 
 A small per-row helper: PNG (every colour type, bit depths 1-16, all five row
-filters, Adam7 interlacing, CRC and completeness checks) and uncompressed BMP
-(24- and 32-bit). Other formats are reported as undecodable.
+filters, Adam7 interlacing, CRC and completeness checks), uncompressed BMP (24- and
+32-bit) and GIF (first frame, LZW, interlacing). Other formats are reported as
+undecodable.
 
 ``decode`` returns ``(height, width, rgb, converted)`` or ``None``; ``rgb`` is a
 ``uint8`` array of shape (height, width, 3); ``converted`` is true when the source
@@ -197,6 +198,96 @@ def decode_bmp(data: bytes):
     return h, width, np.ascontiguousarray(rgb), bits != 24
 
 
+def _lzw(data: bytes, min_size: int, n_pixels: int) -> list[int]:
+    clear, end = 1 << min_size, (1 << min_size) + 1
+    size = min_size + 1
+    table = [[i] for i in range(clear)] + [[], []]
+    out: list[int] = []
+    prev = None
+    bits = nbits = pos = 0
+    while len(out) < n_pixels:
+        while nbits < size:
+            if pos >= len(data):
+                raise DecodeError("image data ended early")
+            bits |= data[pos] << nbits
+            nbits += 8
+            pos += 1
+        code = bits & ((1 << size) - 1)
+        bits >>= size
+        nbits -= size
+        if code == clear:
+            size = min_size + 1
+            table = table[: clear + 2]
+            prev = None
+            continue
+        if code == end:
+            break
+        if code < len(table):
+            entry = table[code]
+        elif code == len(table) and prev is not None:
+            entry = prev + prev[:1]
+        else:
+            raise DecodeError("bad LZW code")
+        out.extend(entry)
+        if prev is not None and len(table) < 4096:
+            table.append(prev + entry[:1])
+            if len(table) == (1 << size) and size < 12:
+                size += 1
+        prev = entry
+    if len(out) < n_pixels:
+        raise DecodeError("too few pixels")
+    return out[:n_pixels]
+
+
+def decode_gif(data: bytes):
+    """First frame of a GIF (87a/89a), palette colours as RGB; requires the trailer."""
+    if len(data) < 13 or data[:6] not in (b"GIF87a", b"GIF89a") or data[-1:] != b"\x3b":
+        raise DecodeError("not a complete GIF")
+    packed = data[10]
+    pos = 13
+    palette = None
+    if packed & 0x80:
+        n = 3 * (2 << (packed & 7))
+        palette = np.frombuffer(data[pos:pos + n], dtype=np.uint8).reshape(-1, 3)
+        pos += n
+    while pos < len(data):
+        tag = data[pos]
+        if tag == 0x21:
+            pos += 2
+            while data[pos]:
+                pos += data[pos] + 1
+            pos += 1
+        elif tag == 0x2C:
+            left, top, w, h, flags = struct.unpack("<HHHHB", data[pos + 1:pos + 10])
+            pos += 10
+            if flags & 0x80:
+                n = 3 * (2 << (flags & 7))
+                palette = np.frombuffer(data[pos:pos + n], dtype=np.uint8).reshape(-1, 3)
+                pos += n
+            if palette is None or w == 0 or h == 0:
+                raise DecodeError("no palette or empty frame")
+            min_size = data[pos]
+            pos += 1
+            chunks = []
+            while data[pos]:
+                chunks.append(data[pos + 1:pos + 1 + data[pos]])
+                pos += data[pos] + 1
+            idx = np.asarray(_lzw(b"".join(chunks), min_size, w * h), dtype=np.int64).reshape(h, w)
+            if flags & 0x40:
+                order = [y for start, step in ((0, 8), (4, 8), (2, 4), (1, 2)) for y in range(start, h, step)]
+                rows = np.empty_like(idx)
+                rows[order] = idx
+                idx = rows
+            if idx.max(initial=0) >= len(palette):
+                raise DecodeError("palette index out of range")
+            return h, w, np.ascontiguousarray(palette[idx]), True
+        elif tag == 0x3B:
+            break
+        else:
+            raise DecodeError("bad block")
+    raise DecodeError("no image")
+
+
 def decode(data) -> tuple[int, int, np.ndarray, bool] | None:
     """Decode bytes to an RGB raster, or ``None`` when they are not a complete valid image."""
     if data is None:
@@ -207,6 +298,8 @@ def decode(data) -> tuple[int, int, np.ndarray, bool] | None:
             return decode_png(data)
         if data[:2] == b"BM":
             return decode_bmp(data)
+        if data[:6] in (b"GIF87a", b"GIF89a"):
+            return decode_gif(data)
     except (DecodeError, struct.error, ValueError, IndexError):
         return None
     return None

@@ -63,3 +63,45 @@ def test_bmp_24_bit_bottom_up():
     info = struct.pack("<IiiHHIIiiII", 40, 5, 3, 1, 24, 0, len(rows), 0, 0, 0, 0)
     h, w, rgb, conv = decode(header + info + rows)
     assert (h, w) == (3, 5) and not conv and np.array_equal(rgb, img)
+
+
+def encode_gif(idx, palette, interlace=False):
+    """A GIF writer for tests: 8-bit codes, a clear code every 254 pixels keeps codes 9 bits wide."""
+    h, w = idx.shape
+    rows = list(range(h))
+    if interlace:
+        rows = [y for start, step in ((0, 8), (4, 8), (2, 4), (1, 2)) for y in range(start, h, step)]
+    pixels = [int(v) for y in rows for v in idx[y]]
+    codes = []
+    for i, p in enumerate(pixels):
+        if i % 254 == 0:
+            codes.append(256)
+        codes.append(p)
+    codes.append(257)
+    bits = nbits = 0
+    out = bytearray()
+    for c in codes:
+        bits |= c << nbits
+        nbits += 9
+        while nbits >= 8:
+            out.append(bits & 0xFF)
+            bits >>= 8
+            nbits -= 8
+    if nbits:
+        out.append(bits & 0xFF)
+    blocks = b"".join(bytes([len(out[i:i + 255])]) + bytes(out[i:i + 255]) for i in range(0, len(out), 255))
+    pal = np.zeros((256, 3), dtype=np.uint8)
+    pal[: len(palette)] = palette
+    head = b"GIF89a" + struct.pack("<HHBBB", w, h, 0x87, 0, 0) + pal.tobytes()
+    desc = b"\x2c" + struct.pack("<HHHHB", 0, 0, w, h, 0x40 if interlace else 0)
+    return head + desc + b"\x08" + blocks + b"\x00" + b"\x3b"
+
+
+@pytest.mark.parametrize("interlace", [False, True])
+def test_gif_first_frame(interlace):
+    pal = RNG.integers(0, 256, size=(256, 3))
+    idx = RNG.integers(0, 256, size=(11, 37))
+    h, w, rgb, conv = decode(encode_gif(idx, pal, interlace))
+    assert (h, w) == (11, 37) and conv
+    assert np.array_equal(rgb, pal[idx].astype(np.uint8))
+    assert decode(encode_gif(idx, pal)[:-1]) is None          # no trailer
