@@ -2,7 +2,8 @@
 
 A small per-row helper: PNG (every colour type, bit depths 1-16, all five row
 filters, Adam7 interlacing, CRC and completeness checks), uncompressed BMP (24- and
-32-bit) and GIF (first frame, LZW, interlacing). Other formats are reported as
+32-bit), GIF (first frame, LZW, interlacing) and baseline TIFF (8-bit grey, RGB or
+RGBA; uncompressed, Deflate or PackBits). Other formats (JPEG) are reported as
 undecodable.
 
 ``decode`` returns ``(height, width, rgb, converted)`` or ``None``; ``rgb`` is a
@@ -288,6 +289,74 @@ def decode_gif(data: bytes):
     raise DecodeError("no image")
 
 
+def _packbits(src: bytes) -> bytes:
+    out = bytearray()
+    i = 0
+    while i < len(src):
+        n = src[i]
+        i += 1
+        if n < 128:
+            out += src[i:i + n + 1]
+            i += n + 1
+        elif n > 128:
+            out += bytes([src[i]]) * (257 - n)
+            i += 1
+    return bytes(out)
+
+
+def decode_tiff(data: bytes):
+    """First image of a baseline TIFF: 8-bit grey, RGB or RGBA, chunky, uncompressed,
+    Deflate or PackBits strips."""
+    if data[:4] == b"II*\x00":
+        e = "<"
+    elif data[:4] == b"MM\x00*":
+        e = ">"
+    else:
+        raise DecodeError("not a TIFF")
+    (ifd,) = struct.unpack(e + "I", data[4:8])
+    (n,) = struct.unpack(e + "H", data[ifd:ifd + 2])
+    sizes = {1: 1, 3: 2, 4: 4}
+    tags: dict[int, list[int]] = {}
+    for k in range(n):
+        tag, typ, count, raw = struct.unpack(e + "HHI4s", data[ifd + 2 + 12 * k: ifd + 14 + 12 * k])
+        if typ not in sizes:
+            continue
+        size = sizes[typ] * count
+        blob = raw[:size] if size <= 4 else data[struct.unpack(e + "I", raw)[0]:][:size]
+        if len(blob) < size:
+            raise DecodeError("truncated tag")
+        fmt = {1: "B", 3: "H", 4: "I"}[typ]
+        tags[tag] = list(struct.unpack(e + fmt * count, blob))
+    w, h = tags[256][0], tags[257][0]
+    spp = tags.get(277, [1])[0]
+    bits = tags.get(258, [8] * spp)
+    comp = tags.get(259, [1])[0]
+    photo = tags.get(262, [2 if spp >= 3 else 1])[0]
+    if any(b != 8 for b in bits) or spp not in (1, 3, 4) or tags.get(284, [1])[0] != 1 or w == 0 or h == 0:
+        raise DecodeError("unsupported TIFF layout")
+    strips = []
+    for off, cnt in zip(tags[273], tags[279]):
+        if off + cnt > len(data):
+            raise DecodeError("truncated strip")
+        chunk = data[off:off + cnt]
+        if comp == 1:
+            strips.append(chunk)
+        elif comp in (8, 32946):
+            strips.append(zlib.decompress(chunk))
+        elif comp == 32773:
+            strips.append(_packbits(chunk))
+        else:
+            raise DecodeError("unsupported compression")
+    raw = b"".join(strips)
+    if len(raw) < w * h * spp:
+        raise DecodeError("too few pixels")
+    px = np.frombuffer(raw[: w * h * spp], dtype=np.uint8).reshape(h, w, spp)
+    if spp == 1:
+        g = 255 - px[..., 0] if photo == 0 else px[..., 0]
+        return h, w, np.ascontiguousarray(np.repeat(g[..., None], 3, axis=2)), True
+    return h, w, np.ascontiguousarray(px[..., :3]), spp != 3
+
+
 def decode(data) -> tuple[int, int, np.ndarray, bool] | None:
     """Decode bytes to an RGB raster, or ``None`` when they are not a complete valid image."""
     if data is None:
@@ -300,6 +369,8 @@ def decode(data) -> tuple[int, int, np.ndarray, bool] | None:
             return decode_bmp(data)
         if data[:6] in (b"GIF87a", b"GIF89a"):
             return decode_gif(data)
-    except (DecodeError, struct.error, ValueError, IndexError):
+        if data[:4] in (b"II*\x00", b"MM\x00*"):
+            return decode_tiff(data)
+    except (DecodeError, struct.error, ValueError, IndexError, KeyError, zlib.error):
         return None
     return None

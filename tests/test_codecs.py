@@ -1,6 +1,7 @@
-"""The PNG and BMP decoder against images written by the test's own encoder."""
+"""The image decoder (PNG, BMP, GIF, TIFF) against images written by the test's own encoders."""
 
 import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -105,3 +106,45 @@ def test_gif_first_frame(interlace):
     assert (h, w) == (11, 37) and conv
     assert np.array_equal(rgb, pal[idx].astype(np.uint8))
     assert decode(encode_gif(idx, pal)[:-1]) is None          # no trailer
+
+
+def encode_tiff(img, compression=1, big_endian=False):
+    """A baseline TIFF writer for tests: one strip, chunky 8-bit samples."""
+    e = ">" if big_endian else "<"
+    h, w, spp = img.shape
+    body = img.astype(np.uint8).tobytes()
+    if compression == 8:
+        body = zlib.compress(body)
+    elif compression == 32773:
+        body = b"".join(bytes([127]) + body[i:i + 128] for i in range(0, len(body), 128))
+    bits_off = 8 + len(body)
+    bits = struct.pack(e + "H" * spp, *([8] * spp))
+    ifd_off = bits_off + len(bits) + (len(bits) % 2)
+    tags = [(256, 4, 1, w), (257, 4, 1, h), (258, 3, spp, None), (259, 3, 1, compression),
+            (262, 3, 1, 2 if spp >= 3 else 1), (273, 4, 1, 8), (277, 3, 1, spp), (278, 4, 1, h),
+            (279, 4, 1, len(body)), (284, 3, 1, 1)]
+    ifd = struct.pack(e + "H", len(tags))
+    for tag, typ, count, value in tags:
+        if value is None:
+            raw = struct.pack(e + "HH", 8, 8) if spp <= 2 else struct.pack(e + "I", bits_off)
+        elif typ == 3:
+            raw = struct.pack(e + "HH", value, 0)
+        else:
+            raw = struct.pack(e + "I", value)
+        ifd += struct.pack(e + "HHI", tag, typ, count) + raw
+    ifd += struct.pack(e + "I", 0)
+    head = (b"MM\x00*" if big_endian else b"II*\x00") + struct.pack(e + "I", ifd_off)
+    return head + body + bits + b"\x00" * (len(bits) % 2) + ifd
+
+
+@pytest.mark.parametrize("compression", [1, 8, 32773])
+@pytest.mark.parametrize("big_endian", [False, True])
+def test_tiff(compression, big_endian):
+
+
+    rgb = RNG.integers(0, 256, size=(7, 9, 3))
+    h, w, out, conv = decode(encode_tiff(rgb, compression, big_endian))
+    assert (h, w) == (7, 9) and not conv and np.array_equal(out, rgb.astype(np.uint8))
+    rgba = RNG.integers(0, 256, size=(5, 4, 4))
+    _, _, out, conv = decode(encode_tiff(rgba, compression, big_endian))
+    assert conv and np.array_equal(out, rgba[..., :3].astype(np.uint8))
