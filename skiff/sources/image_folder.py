@@ -71,18 +71,15 @@ def read_image_folder(spark, root: str, splits: tuple[str, ...] = SPLITS) -> Dat
     layout (file_id, path, size, mtime_ms, content) restricted to samples, plus split,
     class_name and file_name. file_id is a 64-bit hash of the path.
     """
+    from skiff.sources.files import filesystem_for
+
     base = root.rstrip("/") + "/"
-    frames = []
-    for split in splits:
-        df = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(base + split)
-        )
-        frames.append(df)
-    files = frames[0]
-    for f in frames[1:]:
-        files = files.unionByName(f)
+    fs, _ = filesystem_for(base)
+    # A split folder may be missing (for example no validation set yet): read the others.
+    paths = [base + sp for sp in splits if fs.get_file_info(filesystem_for(base + sp)[1]).type.name == "Directory"]
+    if not paths:
+        raise FileNotFoundError(f"no split folder {list(splits)} under {root}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     files = files.select(
         F.xxhash64("path").alias("file_id"),
         "path",

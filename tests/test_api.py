@@ -50,3 +50,31 @@ def test_fit_classifier_and_head_learn(spark):
     assert abs(out.val_acc - ev["val_acc"]) < 1e-12
     assert api.evaluate(scored, ["label"]).count() == 3
     assert scored.select(api.predict_class().alias("p")).where(F.col("p").isNull()).count() == 0
+
+
+def test_decode_folder_and_extract_archives(spark, scratch):
+    import io
+    import os
+    import zipfile
+
+    from pngs import encode_png
+
+    # Made-up image folder and archive for the test.
+    img = np.random.default_rng(2).integers(0, 256, size=(3, 5, 3))
+    p = os.path.join(scratch, "imgs", "train", "cat", "a.png")
+    os.makedirs(os.path.dirname(p))
+    with open(p, "wb") as fh:
+        fh.write(encode_png(img, 2, 8))
+    rows = api.decode_images(os.path.join(scratch, "imgs"), spark=spark).collect()
+    assert len(rows) == 1 and rows[0].ok and bytes(rows[0].data) == img.astype(np.uint8).tobytes()
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("top/train/cat/b.png", b"made-up bytes")
+        z.writestr("../escape.txt", b"rejected")
+    arch = spark.createDataFrame([(7, "s3a://made-up/a.zip", buf.getvalue())], "archive_id long, uri string, content binary")
+    dest = os.path.join(scratch, "unpacked")
+    members = api.extract_archives(arch, dest).collect()
+    assert [m.member for m in members] == ["top/train/cat/b.png"]
+    assert open(os.path.join(dest, "7", "top", "train", "cat", "b.png"), "rb").read() == b"made-up bytes"
+    assert not os.path.exists(os.path.join(scratch, "escape.txt"))
