@@ -106,30 +106,21 @@ def ship_package(spark: SparkSession) -> None:
 
     Python code that runs in tasks (grouped folds, decoders, copy workers) is pickled
     by reference to its module, so executors need the package. It is zipped once per
-    application into the shared checkpoint folder and added with ``addPyFile``, which
-    distributes it to every executor.
+    application beside Spark's driver, which serves it to every executor.
     """
-    import io
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for base, _dirs, files in os.walk(pkg_dir):
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="skiff-")), "skiff.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _dirs, files in os.walk(package):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    from skiff.sources.files import filesystem_for
-
-    target = f"{scratch_path(spark, 'pyfiles')}/skiff.zip"
-    fs, path = filesystem_for(target)
-    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(path) as fh:
-        fh.write(buf.getvalue())
-    sc.addPyFile(path if is_local(target) else target)
-    _SHIPPED.add(app)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
