@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.llm.store import stored
+from skiff.llm.store import broadcast_if_small, stored
 
 #: Words of a window: a document word is hit if it stands in a window of an item.
 WINDOW = 10
@@ -119,7 +119,7 @@ def _overlap(
         "suspects",
     )
     suspect_words = (
-        texts.join(suspects, "key", "left_semi").dropDuplicates(["key"]).select("key", word_hashes(F.col("text")).alias("words"))
+        texts.join(broadcast_if_small(suspects), "key", "left_semi").dropDuplicates(["key"]).select("key", word_hashes(F.col("text")).alias("words"))
     )
     hits = _windows(suspect_words, [WINDOW, *short]).join(item_windows, ["size", "hash"]).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct(F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end")))).alias("spans"),

@@ -6,10 +6,12 @@ coordinate of the signature. Two permutations thus give any number of coordinate
 
 Documents with equal shingle sets are one node. Nodes that agree in a whole band of
 coordinates share a bucket, and every member of a bucket is compared with its smallest
-member, the pivot, on full shingle sets. Two members that neither of them links to the
-pivot can still be similar to each other. Such pairs are found exactly, without listing
-all pairs of a bucket: if two sets are similar enough, then, with the shingles that the
-pivot lacks put first, they share one of their first few shingles.
+member on full shingle sets. Where that leaves a bucket in several parts, its members are
+compared with the one of them that has most links, the center. Two members that neither is
+like the center can still be like each other. Such pairs are found exactly, without listing
+all pairs of a bucket: if two sets are similar enough, they share one of their first few
+shingles in any order common to both. The order puts shingles first that most of a center's
+neighbours lack, so few sets share one by chance.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.llm.components import connected_components
-from skiff.llm.store import stored
+from skiff.llm.store import broadcast_if_small, stored
 from skiff.llm.words import LOWER, chunks, hash_ranges, mix64, split_words, texts_of, windows
 from skiff.session import ship_package
 
@@ -30,6 +32,8 @@ from skiff.session import ship_package
 COORDINATES = 192
 #: The chance that a pair just at the threshold shares no bucket.
 MISSED = 1e-6
+#: Members that tell which shingles are usual around a center.
+JUDGES = 15
 #: Shingle hashes have 52 bits; the 12 above hold a text's number while a chunk is sorted.
 HASH_BITS = np.uint64(52)
 
@@ -137,35 +141,81 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_beside_pivots(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u, v) of one pivot's neighbours that can be similar and have no common label yet.
+def _named(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Adds to each node ``u`` its component's ``label``, which is the node itself where it has no link."""
+    return nodes.join(labels.select(F.col("node").alias("u"), "root"), "u", "left").withColumn("label", F.coalesce("root", "u")).drop("root")
 
-    Order the shingles of every neighbour so that those the pivot lacks come first. Sets
-    with enough in common share a shingle at positions i and j that leave both enough
-    shingles to come. Neighbours close to each other are mostly close to the pivot too, and
-    so are labelled alike already; the others differ from it by shingles that few share.
+
+def _pairs_with_centers(pairs: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (u, center) for the members of each neighbourhood (u, v) that is still in several parts."""
+    members = _named(pairs.select("u", "v").union(pairs.select(F.col("v").alias("u"), "v").distinct()), labels)
+    degrees = links.select("u").union(links.select(F.col("v").alias("u"))).groupBy("u").agg(F.count(F.lit(1)).alias("links"))
+    centers = (
+        members.join(degrees, "u", "left").groupBy("v")
+        .agg(F.max(F.struct("links", "u")).alias("most"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high").select("v", F.col("most.u").alias("center"))
+    )
+    return members.join(centers, "v").select("u", F.col("center").alias("v")).where("u <> v").distinct()
+
+
+def _usual_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles that most neighbours of each center have, judged by about ``JUDGES`` of them.
+
+    They only order shingles; any choice of judges gives the same links in the end.
+    """
+    judges = members.where(F.pmod(F.xxhash64("u"), F.greatest(F.lit(1), F.floor(F.col("n") / JUDGES))) == 0).select("center", "u")
+    number = judges.groupBy("center").agg(F.count(F.lit(1)).alias("judges"))
+    held = judges.join(sets.withColumnRenamed("node", "u"), "u").select("center", F.explode("shingles").alias("shingle"))
+    return (
+        held.groupBy("center", "shingle").agg(F.count(F.lit(1)).alias("held")).join(number, "center")
+        .where("2 * held > judges").groupBy("center").agg(F.collect_list("shingle").alias("usual"))
+    )
+
+
+def _pairs_beside_centers(compared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of members compared with one center that can be similar and have no common label yet.
+
+    Sets with enough in common share a shingle at positions that leave both enough shingles
+    to come. Members close to each other are mostly close to the center too, and so are
+    labelled alike already; the others start with shingles that hardly any set shares.
     """
-    named = compared.join(labels.withColumnRenamed("node", "u"), "u", "left").withColumn("label", F.coalesce("root", "u"))
-    sizes = named.groupBy("pivot", "label").agg(F.count(F.lit(1)).alias("n"))
+    named = _named(compared, labels)
+    sizes = named.groupBy("center", "label").agg(F.count(F.lit(1)).alias("n"))
     largest = (
-        sizes.groupBy("pivot").agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
-        .where("labels > 1").select("pivot", F.col("most.label").alias("main"))
+        sizes.groupBy("center")
+        .agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("labels"), F.sum("n").alias("n"))
+        .where("labels > 1").select("center", "n", F.col("most.label").alias("main"))
     )
-    leading = named.join(largest, "pivot").select(
-        "pivot", "main", "u", "label", "size_u", F.posexplode("leading").alias("at", "shingle")
+    members = stored(named.join(largest, "center"), "members")
+    leading = stored(
+        members.join(sets.withColumnRenamed("node", "u"), "u").join(_usual_shingles(members, sets), "center", "left")
+        .withColumn("usual", F.coalesce("usual", F.array().cast("array<long>"))).withColumn("size_u", F.size("shingles").cast("long"))
+        .withColumn("shingles", F.concat(F.array_except("shingles", "usual"), F.array_intersect("shingles", "usual")))
+        .withColumn("leading", F.expr(f"slice(shingles, 1, cast(size_u - ceil({percent} * size_u / 100) + 1 as int))"))
+        .select("center", "main", "u", "label", "size_u", F.posexplode("leading").alias("at", "shingle")),
+        "leading",
     )
     other = leading.select(
-        "pivot", "shingle", F.col("u").alias("v"), F.col("label").alias("label_v"),
+        "center", "shingle", F.col("u").alias("v"), F.col("label").alias("label_v"),
         F.col("size_u").alias("size_v"), F.col("at").alias("at_v"),
     )
     return (
-        leading.where("label <> main").join(other, ["pivot", "shingle"])
+        leading.where("label <> main").join(other, ["center", "shingle"])
         .where("label <> label_v and (label_v = main or u < v)")
         .where(f"{100 + percent} * least(size_u - at, size_v - at_v) >= {percent} * (size_u + size_v)")
         .select("u", "v").distinct()
     )
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after ``links`` are added; only links between different ones need work."""
+    ends = _named(_named(links, labels).select(F.col("v").alias("u"), F.col("label").alias("v")), labels)
+    between = stored(ends.where("label <> v").select(F.col("label").alias("u"), "v").distinct(), "links-between")
+    if between.isEmpty():
+        return labels
+    return connected_components(labels.select(F.col("node").alias("u"), F.col("root").alias("v")).union(between))
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:
     """Columns ``key`` (a hash of id and text), ``id``, ``n_shingles``, ``component_id`` of every row."""
     ship_package(docs.sparkSession)
@@ -190,25 +240,19 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
     # The text of one row stands for a node, however many rows share it.
     holders = filled.groupBy("node").agg(F.min("key").alias("key")).join(compared_nodes, "node", "left_semi")
     sets = stored(
-        texts.join(stored(holders, "holders"), "key").select("node", "text")
+        texts.join(broadcast_if_small(stored(holders, "holders")), "key").select("node", "text")
         .mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]),
         "shingles",
     )
-    compared = stored(
-        _compared(pairs, sets, percent).select(
-            "u", F.col("v").alias("pivot"), "size_u", "linked",
-            F.expr(
-                f"slice(concat(array_except(set_u, common), common), 1, size_u - ceil({percent} * size_u / 100) + 1)"
-            ).alias("leading"),
-        ),
-        "compared",
-    )
-    links = compared.where("linked").select("u", F.col("pivot").alias("v"))
+    links = stored(_compared(pairs, sets, percent).where("linked").select("u", "v"), "links")
     labels = connected_components(links)
-    beside = stored(_pairs_beside_pivots(compared.drop("linked"), labels, percent), "pairs-beside")
-    more = stored(_compared(beside, sets, percent).where("linked").select("u", "v"), "links-beside")
-    if not more.isEmpty():
-        labels = connected_components(labels.select(F.col("node").alias("u"), F.col("root").alias("v")).union(more))
+    around = stored(
+        _compared(_pairs_with_centers(pairs, links, labels), sets, percent).select("u", F.col("v").alias("center"), "linked"),
+        "compared-centers",
+    )
+    labels = _joined(labels, around.where("linked").select("u", F.col("center").alias("v")))
+    beside = stored(_pairs_beside_centers(around.select("u", "center"), labels, sets, percent), "pairs-beside")
+    labels = _joined(labels, stored(_compared(beside, sets, percent).where("linked").select("u", "v"), "links-beside"))
     rooted = (
         described.select("id", "key", "n_shingles", "node").join(labels, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))

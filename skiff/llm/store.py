@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skiff.session import scratch_path
 
+#: The largest join side to broadcast, and what a row of a few numbers takes in one.
+BROADCAST_BYTES, ROW_BYTES = 64 << 20, 64
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
@@ -17,3 +21,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast if its row count proves it small.
+
+    Joins with whole texts then leave the texts where they are. A larger table is joined by
+    shuffling both sides.
+    """
+    return F.broadcast(df) if df.count() * ROW_BYTES <= BROADCAST_BYTES else df
