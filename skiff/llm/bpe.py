@@ -3,7 +3,8 @@
 A word starts as single characters, and its lowest-ranked adjacent pair is merged until
 none is left. A segment tree over the ranks of all adjacent pairs holds the next merge at
 its root, the leftmost of the lowest rank, and takes each merge as a few point updates, so
-that a word of n characters costs n log n steps, however long it is.
+that a word of n characters costs n log n steps, however long it is. The trees of many words
+are rows of one array and advance together.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ from pyspark.sql import functions as F
 from skiff.session import ship_package
 
 _NO_PAIR = 1 << 62
+#: Symbols of a word that is merged together with others; longer ones have a tree of their own.
+LONGEST = 64
+#: Texts encoded together.
+TEXTS = 500
 #: Encodings of recent words that a worker keeps.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 _WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
@@ -56,75 +61,153 @@ class WordPairs:
         self.ids: dict[str, int] = model["vocab"]
         self.suffix: str = model.get("end_of_word_suffix") or ""
         self.tokens = {i: t for t, i in self.ids.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        # Pair of ids in one number: the rank, shifted to make room for a position, and the merged id.
+        self.merges: dict[int, tuple[int, int]] = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[self.ids[left], self.ids[right]] = rank, self.ids[left + right]
+            self.merges[self.ids[left] << 32 | self.ids[right]] = rank << 32, self.ids[left + right]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.words = regex.compile(splits[0]["pattern"]["Regex"])
         self.characters = _byte_characters()
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.symbols = [self.ids.get(c, -1) for c in self.characters]
+        self.last_symbols = [self.ids.get(c + self.suffix, -1) for c in self.characters]
+        keys = np.array(list(self.merges), np.int64)
+        self.merged_ids = np.array([new for _, new in self.merges.values()], np.int64)
+        self.pair_ranks = np.argsort(keys)
+        self.pair_keys = keys[self.pair_ranks]
+        self.cache: dict[str, bytes] = {}
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge adjacent ids, the lowest rank first and the leftmost of equals, until no pair is left."""
         n = len(ids)
         if n < 2:
             return ids
-        merges, width = self.merges, 1 << (n - 2).bit_length()
+        find, width = self.merges.get, 1 << (n - 2).bit_length()
         # Leaf i is the pair of symbol i and its right neighbour: its rank, then its position.
         tree = [_NO_PAIR] * (2 * width)
         for i in range(n - 1):
-            found = merges.get((ids[i], ids[i + 1]))
+            found = find(ids[i] << 32 | ids[i + 1])
             if found:
-                tree[width + i] = found[0] << 32 | i
+                tree[width + i] = found[0] | i
         for i in range(width - 1, 0, -1):
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
+            left, right = tree[2 * i], tree[2 * i + 1]
+            tree[i] = left if left < right else right
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        def put(i: int, value: int) -> None:
-            i += width
-            tree[i] = value
-            while i > 1:
-                i >>= 1
-                tree[i] = min(tree[2 * i], tree[2 * i + 1])
-
-        def rank(i: int) -> int:
-            found = merges.get((ids[i], ids[after[i]])) if after[i] < n else None
-            return found[0] << 32 | i if found else _NO_PAIR
-
         while tree[1] != _NO_PAIR:
             i = tree[1] & 0xFFFFFFFF
             gone = after[i]
-            ids[i] = merges[ids[i], ids[gone]][1]
+            ids[i] = find(ids[i] << 32 | ids[gone])[1]
             ids[gone] = -1
-            after[i] = after[gone]
-            if after[i] < n:
-                before[after[i]] = i
-            if gone < n - 1:
-                put(gone, _NO_PAIR)
-            if i < n - 1:
-                put(i, rank(i))
-            if before[i] >= 0:
-                put(before[i], rank(before[i]))
+            last = after[i] = after[gone]
+            changed = []
+            if last < n:
+                before[last] = i
+                found = find(ids[i] << 32 | ids[last])
+                changed.append((i, found[0] | i if found else _NO_PAIR))
+                changed.append((gone, _NO_PAIR))
+            else:
+                changed.append((i, _NO_PAIR))
+            first = before[i]
+            if first >= 0:
+                found = find(ids[first] << 32 | ids[i])
+                changed.append((first, found[0] | first if found else _NO_PAIR))
+            for at, value in changed:
+                at += width
+                tree[at] = value
+                while at > 1:
+                    beside = tree[at ^ 1]
+                    if beside < value:
+                        value = beside
+                    at >>= 1
+                    if tree[at] == value:
+                        break
+                    tree[at] = value
         return [x for x in ids if x >= 0]
 
-    def _encode_run(self, run: str) -> tuple[int, ...]:
-        """Ids of a run of characters without white space."""
-        out: list[int] = []
-        for part in self.added_pattern.split(run) if self.added_pattern else [run]:
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or the number of merges where there is none."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where((self.pair_keys[at] == keys) & (right >= 0), self.pair_ranks[at], len(self.pair_keys))
+
+    def merge_many(self, words: list[list[int]]) -> list[list[int]]:
+        """``merge`` for many words of two to ``LONGEST`` symbols, with a row of the tree array for each."""
+        m, n = len(words), max(map(len, words))
+        lengths = np.array([len(w) for w in words])
+        ids = np.full((m, n + 1), -1, np.int64)
+        ids[np.arange(n + 1) < lengths[:, None]] = np.concatenate(words)
+        width, none = 1 << (n - 2).bit_length(), len(self.pair_keys) * LONGEST
+        tree = np.full((m, 2 * width), none, np.int64)
+        ranks = self._ranks(ids[:, : n - 1], ids[:, 1:n])
+        tree[:, width : width + n - 1] = np.where(ranks * LONGEST < none, ranks * LONGEST + np.arange(n - 1), none)
+        for low in (1 << k for k in range(width.bit_length() - 2, -1, -1)):
+            tree[:, low : 2 * low] = np.minimum(tree[:, 2 * low : 4 * low : 2], tree[:, 2 * low + 1 : 4 * low : 2])
+        after, before = np.tile(np.arange(1, n + 2), (m, 1)), np.tile(np.arange(-1, n), (m, 1))
+        row = np.flatnonzero(tree[:, 1] < none)
+        while len(row):
+            rank, i = np.divmod(tree[row, 1], LONGEST)
+            gone = after[row, i]
+            last = np.minimum(after[row, gone], n)
+            ids[row, i], ids[row, gone] = self.merged_ids[rank], -1
+            after[row, i], before[row, last] = last, i
+            first = before[row, i]
+            on_right = self._ranks(ids[row, i], ids[row, last])
+            on_left = np.where(first >= 0, self._ranks(ids[row, first], ids[row, i]), len(self.pair_keys))
+            # Slot 0 of the tree is unused and takes the updates of pairs that do not exist.
+            for at, new in (
+                (np.where(gone < width, gone + width, 0), np.full(len(row), none)),
+                (np.where(i < width, i + width, 0), np.minimum(on_right * LONGEST + i, none)),
+                (np.where(first >= 0, first + width, 0), np.minimum(on_left * LONGEST + first, none)),
+            ):
+                tree[row, at] = new
+                for _ in range(width.bit_length() - 1):
+                    at = at >> 1
+                    tree[row, at] = np.where(at > 0, np.minimum(tree[row, 2 * at], tree[row, 2 * at + 1]), none)
+            row = row[tree[row, 1] < none]
+        left = ids >= 0
+        return [x.tolist() for x in np.split(ids[left], np.cumsum(left.sum(1))[:-1])]
+
+    def _words_of_run(self, run: str) -> list[str | int]:
+        """The words of a run of characters without white space, and the ids of added tokens in it."""
+        out: list[str | int] = []
+        for part in self.added_pattern.split(run) if self.added_pattern and "<" in run else [run]:
             if part in self.added:
                 out.append(self.added[part])
-                continue
-            # Each character is lower-cased alone, so a final sigma is like any other.
-            lowered = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            for word in self.words.findall(lowered):
-                symbols = [self.characters[b] for b in word.encode()]
-                symbols[-1] += self.suffix
-                out += self.merge([self.ids[s] for s in symbols if s in self.ids])
-        return tuple(out)
-
-    def encode(self, text: str) -> array:
+            elif part:
+                # Beyond ASCII each character is lower-cased alone, so a final sigma is like any other.
+                lowered = part.lower() if part.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", part)))
+                out += [lowered] if lowered.isalpha() else self.words.findall(lowered)
+        return out
+
+    def _symbols_of_word(self, word: str) -> list[int]:
+        data = word.encode()
+        ids = [self.symbols[b] for b in data]
+        ids[-1] = self.last_symbols[data[-1]]
+        return ids if -1 not in ids else [i for i in ids if i >= 0]
+
+    def encode_all(self, texts: list[str]) -> list[array]:
+        """Ids of each text. Runs of characters met for the first time are encoded together."""
+        if len(self.cache) >= CACHED_WORDS:
+            self.cache.clear()
+        cache, split = self.cache, [_WHITE_SPACE.split(text) for text in texts]
+        new = {run: self._words_of_run(run) for run in {run for runs in split for run in runs if run not in cache}}
+        known: dict[str, list[int]] = {}
+        by_size: dict[int, list[str]] = {}
+        for word in {word for words in new.values() for word in words if isinstance(word, str)}:
+            known[word] = ids = self._symbols_of_word(word)
+            if len(ids) > LONGEST:
+                known[word] = self.merge(ids)
+            elif len(ids) > 1:
+                by_size.setdefault((len(ids) - 2).bit_length(), []).append(word)
+        for words in by_size.values():
+            known.update(zip(words, self.merge_many([known[word] for word in words]), strict=True))
+        for run, words in new.items():
+            cache[run] = array("i", [i for word in words for i in ([word] if isinstance(word, int) else known[word])]).tobytes()
+        return [array("i", b"".join([cache[run] for run in runs])) for runs in split]
+
+
+def encode(self, text: str) -> array:
         out, cache = array("i"), self.cache
         for run in _WHITE_SPACE.split(text):
             ids = cache.get(run)
@@ -151,9 +234,10 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
         pairs = WordPairs(content.value)
         for batch in batches:
             ids, ends = array("i"), [0]
-            for text in batch.column(1):
-                ids.extend(pairs.encode(text.as_py() or ""))
-                ends.append(len(ids))
+            for first in range(0, batch.num_rows, TEXTS):
+                for found in pairs.encode_all([x or "" for x in batch.column(1).slice(first, TEXTS).to_pylist()]):
+                    ids += found
+                    ends.append(len(ids))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "ids"])
 

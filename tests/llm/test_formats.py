@@ -35,9 +35,11 @@ def test_merges_in_order_of_rank():
     for _ in range(300):
         ids = [rng.randrange(64, 100) for _ in range(rng.randrange(1, 30))]
         plain = list(ids)
-        while ranked := [(pairs.merges[p][0], i) for i, p in enumerate(zip(plain, plain[1:], strict=False)) if p in pairs.merges]:
+        while ranked := [(pairs.merges[a << 32 | b][0], i) for i, (a, b) in enumerate(zip(plain, plain[1:], strict=False)) if a << 32 | b in pairs.merges]:
             i = min(ranked)[1]
-            plain[i : i + 2] = [pairs.merges[plain[i], plain[i + 1]][1]]
+            plain[i : i + 2] = [pairs.merges[plain[i] << 32 | plain[i + 1]][1]]
+        if len(ids) > 1:
+            assert pairs.merge_many([ids, ids[:2], ids])[::2] == [plain, plain]
         assert pairs.merge(ids) == plain
 
 
