@@ -53,8 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables and streaming checkpoints below it, because a
     machine-local temporary folder is not visible to every executor. Where the
-    setting is absent (a bare local session) a folder under the system temporary
-    directory is configured, which is only correct for local mode.
+    setting is absent, a local session gets a folder under the system temporary
+    directory and a session on a cluster raises ``ValueError``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         import tempfile
 
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="skiff-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     else:
@@ -91,13 +93,6 @@ def is_local(uri: str) -> bool:
     return "://" not in uri and ":" not in uri.split("/")[0]
 
 
-def env_cores(default: int = 8) -> int:
-    try:
-        return int(os.environ.get("BENCH_CPUS", default))
-    except ValueError:
-        return default
-
-
 _SHIPPED: set[str] = set()
 
 
