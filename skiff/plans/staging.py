@@ -8,7 +8,7 @@ move, fanout and remove requests), ``sync_marks`` (checkpoint marker files) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiff.functions.numbers import block_weight
@@ -390,33 +390,34 @@ def approx_distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Roots with at most this many files get exact quantiles from a sorted list (a bounded
-# collect); larger roots use the approximate percentile, whose rank error (n / 10000)
-# stays far inside the 1% tolerance.
-EXACT_QUANTILE_MAX_FILES = 10000
-
-
 def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of current file sizes per root.
 
-    The value of rank floor(q * (n - 1)) in ascending order: exact for roots of up to
-    10,000 files, within a rank error of n / 10,000 above that.
+    The size of rank floor(q * (n - 1)) in ascending order. Files are counted per size, and
+    sizes per bucket of similar ones; running totals over a root's few hundred buckets tell
+    which bucket holds a rank, and only that bucket's sizes are put in order.
     """
     _, listing = _inputs(spark, tables_dir)
-    f = listing.where(~F.col("is_dir") & F.col("size").isNotNull()).select("root", "size")
-    n = f.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
-    f = f.join(n, "root")
-    qs = (0.5, 0.9, 0.99)
-    small = f.where(F.col("n") <= EXACT_QUANTILE_MAX_FILES).groupBy("root", "n").agg(
-        F.array_sort(F.collect_list("size")).alias("s")
-    ).select("root", *[
-        F.element_at("s", (F.floor(F.lit(q) * (F.col("n") - 1)) + 1).cast("int")).alias(c)
-        for q, c in zip(qs, ("p50", "p90", "p99"))
-    ])
-    large = f.where(F.col("n") > EXACT_QUANTILE_MAX_FILES).groupBy("root").agg(
-        F.percentile_approx("size", list(qs), 10000).alias("q")
-    ).select("root", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
-    return small.unionByName(large)
+    sizes = (
+        listing.where(~F.col("is_dir") & F.col("size").isNotNull()).groupBy("root", "size").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bucket", F.floor(16 * F.log2(F.col("size") + 1)))
+    )
+    root = Window.partitionBy("root")
+    buckets = (
+        sizes.groupBy("root", "bucket").agg(F.sum("n").alias("n"))
+        .withColumn("before", F.sum("n").over(root.orderBy("bucket")) - F.col("n")).withColumn("total", F.sum("n").over(root))
+    )
+    quantiles = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(q).alias("q")) for c, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])
+    wanted = (
+        buckets.select("root", "bucket", "n", "before", "total", F.inline(quantiles))
+        .withColumn("rank", F.floor(F.col("q") * (F.col("total") - 1)) - F.col("before"))
+        .where("rank >= 0 and rank < n").select("root", "bucket", "name", "rank")
+    )
+    placed = sizes.join(wanted, ["root", "bucket"]).withColumn(
+        "reached", F.sum("n").over(Window.partitionBy("root", "bucket", "name").orderBy("size"))
+    )
+    at_rank = placed.where("rank < reached and rank >= reached - n")
+    return at_rank.groupBy("root").agg(*[F.max(F.when(F.col("name") == c, F.col("size"))).alias(c) for c in ("p50", "p90", "p99")])
 
 
 def copy_task_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
