@@ -28,16 +28,15 @@ from skiff.sources.codecs import decode
 MEAN = (0.485, 0.456, 0.406)
 STD = (0.229, 0.224, 0.225)
 OUTPUT_SIZE = (224, 224)
-# Image rows per Arrow batch in image stages; a 224 x 224 float tensor is 600 KB.
+# Image rows decoded and returned at once; a 224 x 224 float tensor is 600 KB.
 IMAGE_BATCH_ROWS = 64
 
 
-def limit_arrow_batches(spark, rows: int = IMAGE_BATCH_ROWS) -> None:
-    """Cap Arrow batches so a batch of decoded images fits comfortably in a Python worker."""
-    cur = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if cur > rows:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-    ship_package(spark)
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Split batches so that few decoded images are held at once."""
+    for batch in batches:
+        for first in range(0, len(batch), IMAGE_BATCH_ROWS):
+            yield batch.iloc[first : first + IMAGE_BATCH_ROWS].reset_index(drop=True)
 
 
 def _draw(seed: int, epoch: int, key: int, purpose: str) -> float:
@@ -143,8 +142,8 @@ def decode_images(samples: DataFrame, on_error: str = "fail") -> DataFrame:
     source was grey, alpha, palette or 16-bit). With ``on_error='fail'`` an
     undecodable image fails the job; with ``'mark'`` it gets ok = false and nulls.
     """
-    limit_arrow_batches(samples.sparkSession)
-    decoded = spread(samples.select("file_id", "content")).mapInPandas(_decode_batches, _DECODED)
+    ship_package(samples.sparkSession)
+    decoded = spread(samples.select("file_id", "content")).mapInPandas(lambda batches: _decode_batches(_in_parts(batches)), _DECODED)
     if on_error == "fail":
         decoded = decoded.withColumn(
             "ok", F.when(F.col("ok"), True).otherwise(F.raise_error(F.concat(
@@ -188,21 +187,22 @@ def spread(df: DataFrame) -> DataFrame:
     stored as one file would otherwise decode on a single core.
     """
     sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+    if len(df.inputFiles()) < sc.defaultParallelism:
         return df.repartition(sc.defaultParallelism)
     return df
 
 
 def _map_images(df: DataFrame, fn, out_schema: T.StructType) -> DataFrame:
     """Apply ``fn`` (a row dict to an output tuple) to every row, in Arrow batches."""
-    limit_arrow_batches(df.sparkSession)
+    ship_package(df.sparkSession)
     fields = out_schema.fields
 
     def run(batches):
         for batch in batches:
-            rows = [o for o in (fn(r) for r in batch.to_pylist()) if o is not None]
-            cols = [_arrow_column([r[i] for r in rows], f.dataType) for i, f in enumerate(fields)]
-            yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in fields])
+            for first in range(0, batch.num_rows, IMAGE_BATCH_ROWS):
+                rows = [o for o in (fn(r) for r in batch.slice(first, IMAGE_BATCH_ROWS).to_pylist()) if o is not None]
+                cols = [_arrow_column([r[i] for r in rows], f.dataType) for i, f in enumerate(fields)]
+                yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in fields])
 
     return spread(df).mapInArrow(run, out_schema)
 
@@ -336,7 +336,7 @@ def channel_sums(df: DataFrame) -> DataFrame:
     One row per channel per Arrow batch leaves the Python workers; Spark then adds them
     up, so no pixel crosses a shuffle.
     """
-    limit_arrow_batches(df.sparkSession)
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
