@@ -9,9 +9,8 @@ coordinates share a bucket, and every member of a bucket is compared with its sm
 member on full shingle sets. Where that leaves a bucket in several parts, its members are
 compared with the one of them that has most links, the center. Two members that neither is
 like the center can still be like each other. Such pairs are found exactly, without listing
-all pairs of a bucket: if two sets are similar enough, they share one of their first few
-shingles in any order common to both. The order puts shingles first that most of a center's
-neighbours lack, so few sets share one by chance.
+all pairs of a bucket: a set that is like another one, but not like the center, differs from
+the center in many of the same shingles as that other set.
 """
 
 from __future__ import annotations
@@ -32,8 +31,10 @@ from skiff.session import ship_package
 COORDINATES = 192
 #: The chance that a pair just at the threshold shares no bucket.
 MISSED = 1e-6
-#: Members that tell which shingles are usual around a center.
+#: Members that tell which differences from a center are usual.
 JUDGES = 15
+#: Words of 64 bits that tell at least how much two sets differ.
+PARITY_WORDS = 8
 #: Shingle hashes have 52 bits; the 12 above hold a text's number while a chunk is sorted.
 HASH_BITS = np.uint64(52)
 
@@ -109,8 +110,24 @@ def _describe(size: int, rows: int):
     return run
 
 
+def parities(shingles: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each set, whether the shingles that fall on each of 64 * ``PARITY_WORDS`` bits are odd in number.
+
+    Two sets differ in at least as many shingles as these bits do.
+    """
+    bits = np.uint64(1) << (shingles & np.uint64(63))
+    words = (shingles >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    full, starts = counts > 0, np.cumsum(counts) - counts
+    out = np.zeros((len(counts), PARITY_WORDS), np.uint64)
+    if len(shingles):
+        for i in range(PARITY_WORDS):
+            out[full, i] = np.bitwise_xor.reduceat(np.where(words == i, bits, np.uint64(0)), starts[full])
+    ends = np.arange(len(counts) + 1) * PARITY_WORDS
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out.ravel().view(np.int64)))
+
+
 def _sets(size: int):
-    """Arrow batches of (node, text) to (node, shingles)."""
+    """Arrow batches of (node, text) to (node, shingles, parity)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,8 +137,9 @@ def _sets(size: int):
                     [
                         batch.column(0).slice(first, end - first),
                         pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(shingles.view(np.int64))),
+                        parities(shingles, counts),
                     ],
-                    ["node", "shingles"],
+                    ["node", "shingles", "parity"],
                 )
 
     return run
@@ -131,13 +149,13 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the full sets of each pair (u, v): sizes, common shingles, and whether they are similar enough."""
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"), F.col("parity").alias(f"parity_{name}"))
 
     return (
         pairs.join(side("v"), "v").join(side("u"), "u")
         .withColumn("common", F.array_intersect("set_u", "set_v"))
-        .withColumn("size_u", F.size("set_u").cast("long"))
-        .withColumn("linked", F.expr(f"100 * size(common) >= {percent} * (size_u + size(set_v) - size(common))"))
+        .withColumn("size_u", F.size("set_u").cast("long")).withColumn("size_v", F.size("set_v").cast("long"))
+        .withColumn("linked", F.expr(f"100 * size(common) >= {percent} * (size_u + size_v - size(common))"))
     )
 
 
@@ -158,51 +176,58 @@ def _pairs_with_centers(pairs: DataFrame, links: DataFrame, labels: DataFrame) -
     return members.join(centers, "v").select("u", F.col("center").alias("v")).where("u <> v").distinct()
 
 
-def _usual_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The shingles that most neighbours of each center have, judged by about ``JUDGES`` of them.
+def _usual_differences(members: DataFrame) -> DataFrame:
+    """What most neighbours of each center differ from it in, judged by about ``JUDGES`` of them.
 
-    They only order shingles; any choice of judges gives the same links in the end.
+    It only orders differences; any choice of judges gives the same links in the end.
     """
-    judges = members.where(F.pmod(F.xxhash64("u"), F.greatest(F.lit(1), F.floor(F.col("n") / JUDGES))) == 0).select("center", "u")
+    judges = members.where(F.pmod(F.xxhash64("u"), F.greatest(F.lit(1), F.floor(F.col("n") / JUDGES))) == 0)
     number = judges.groupBy("center").agg(F.count(F.lit(1)).alias("judges"))
-    held = judges.join(sets.withColumnRenamed("node", "u"), "u").select("center", F.explode("shingles").alias("shingle"))
-    return (
-        held.groupBy("center", "shingle").agg(F.count(F.lit(1)).alias("held")).join(number, "center")
-        .where("2 * held > judges").groupBy("center").agg(F.collect_list("shingle").alias("usual"))
-    )
+    held = judges.select("center", F.explode("differences").alias("shingle")).groupBy("center", "shingle").agg(F.count(F.lit(1)).alias("held"))
+    return held.join(number, "center").where("2 * held > judges").groupBy("center").agg(F.collect_list("shingle").alias("usual"))
 
 
-def _pairs_beside_centers(compared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_beside_centers(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) of members compared with one center that can be similar and have no common label yet.
 
-    Sets with enough in common share a shingle at positions that leave both enough shingles
-    to come. Members close to each other are mostly close to the center too, and so are
-    labelled alike already; the others start with shingles that hardly any set shares.
+    One of them, ``u``, is not like the center. Let d be the number of shingles by which a
+    member differs from the center, s the size of its set and x the number of differences
+    that both share. Then the sets differ in d_u + d_v - 2x shingles, which may be at most
+    k (s_u + s_v), with k = (100 - percent) / (100 + percent). As d_u alone exceeds what the
+    center allows, x has to be about half of d_v. In any common order of differences, the
+    first shared one thus stands in the first half of those of ``v``.
     """
     named = _named(compared, labels)
-    sizes = named.groupBy("center", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = (
-        sizes.groupBy("center")
-        .agg(F.max(F.struct("n", "label")).alias("most"), F.count(F.lit(1)).alias("labels"), F.sum("n").alias("n"))
-        .where("labels > 1").select("center", "n", F.col("most.label").alias("main"))
+    centers = _named(named.select(F.col("center").alias("u")).distinct(), labels).select(F.col("u").alias("center"), F.col("label").alias("main"))
+    apart = (
+        named.join(centers, "center").groupBy("center", "main")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("label") != F.col("main")).alias("apart")).where("apart").drop("apart")
     )
-    members = stored(named.join(largest, "center"), "members")
+    members = stored(named.join(apart, "center"), "members")
+    allowed = f"{100 - percent} / {100 + percent}"
     leading = stored(
-        members.join(sets.withColumnRenamed("node", "u"), "u").join(_usual_shingles(members, sets), "center", "left")
-        .withColumn("usual", F.coalesce("usual", F.array().cast("array<long>"))).withColumn("size_u", F.size("shingles").cast("long"))
-        .withColumn("shingles", F.concat(F.array_except("shingles", "usual"), F.array_intersect("shingles", "usual")))
-        .withColumn("leading", F.expr(f"slice(shingles, 1, cast(size_u - ceil({percent} * size_u / 100) + 1 as int))"))
-        .select("center", "main", "u", "label", "size_u", F.posexplode("leading").alias("at", "shingle")),
+        members.join(_usual_differences(members), "center", "left")
+        .withColumn("usual", F.coalesce("usual", F.array().cast("array<long>"))).withColumn("n_differences", F.size("differences"))
+        .withColumn("differences", F.concat(F.array_except("differences", "usual"), F.array_intersect("differences", "usual")))
+        .withColumn("half", F.expr(f"floor((n_differences + {allowed} * (size_u - size_center)) / 2 + 1e-6)"))
+        .withColumn("most", F.expr(f"if(label = main, half, floor((n_differences + {allowed} * (size_u + size_center)) / 2 + 1e-6))"))
+        .withColumn("differences", F.expr("slice(differences, 1, cast(most + 1 as int))"))
+        .select("center", "main", "u", "label", "size_u", "n_differences", "half", "parity", F.posexplode("differences").alias("at", "shingle")),
         "leading",
     )
-    other = leading.select(
-        "center", "shingle", F.col("u").alias("v"), F.col("label").alias("label_v"),
-        F.col("size_u").alias("size_v"), F.col("at").alias("at_v"),
+    other = leading.where("at <= half").select(
+        "center", "shingle", F.col("u").alias("v"), F.col("label").alias("label_v"), F.col("size_u").alias("size_v"),
+        F.col("n_differences").alias("n_v"), F.col("at").alias("at_v"), F.col("parity").alias("parity_v"),
     )
+    unlike = " + ".join(f"bit_count(parity[{i}] ^ parity_v[{i}])" for i in range(PARITY_WORDS))
     return (
         leading.where("label <> main").join(other, ["center", "shingle"])
         .where("label <> label_v and (label_v = main or u < v)")
-        .where(f"{100 + percent} * least(size_u - at, size_v - at_v) >= {percent} * (size_u + size_v)")
+        .where(
+            f"{2 * (100 + percent)} * least(n_differences - at, n_v - at_v)"
+            f" >= {100 + percent} * (n_differences + n_v) - {100 - percent} * (size_u + size_v)"
+        )
+        .where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (size_u + size_v)")
         .select("u", "v").distinct()
     )
 
@@ -241,17 +266,20 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
     holders = filled.groupBy("node").agg(F.min("key").alias("key")).join(compared_nodes, "node", "left_semi")
     sets = stored(
         texts.join(broadcast_if_small(stored(holders, "holders")), "key").select("node", "text")
-        .mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]),
+        .mapInArrow(_sets(shingle), "node long, shingles array<long>, parity array<long>").dropDuplicates(["node"]),
         "shingles",
     )
     links = stored(_compared(pairs, sets, percent).where("linked").select("u", "v"), "links")
     labels = connected_components(links)
     around = stored(
-        _compared(_pairs_with_centers(pairs, links, labels), sets, percent).select("u", F.col("v").alias("center"), "linked"),
+        _compared(_pairs_with_centers(pairs, links, labels), sets, percent).select(
+            "u", F.col("v").alias("center"), "linked", "size_u", F.col("size_v").alias("size_center"), F.col("parity_u").alias("parity"),
+            F.concat(F.array_except("set_u", "set_v"), F.array_except("set_v", "set_u")).alias("differences"),
+        ),
         "compared-centers",
     )
     labels = _joined(labels, around.where("linked").select("u", F.col("center").alias("v")))
-    beside = stored(_pairs_beside_centers(around.select("u", "center"), labels, sets, percent), "pairs-beside")
+    beside = stored(_pairs_beside_centers(around.drop("linked"), labels, percent), "pairs-beside")
     labels = _joined(labels, stored(_compared(beside, sets, percent).where("linked").select("u", "v"), "links-beside"))
     rooted = (
         described.select("id", "key", "n_shingles", "node").join(labels, "node", "left")
