@@ -198,11 +198,11 @@ def _pairs_beside_centers(compared: DataFrame, labels: DataFrame, percent: int)
     first shared one thus stands in the first half of those of ``v``.
     """
     named = _named(compared, labels)
-    centers = _named(named.select(F.col("center").alias("u")).distinct(), labels).select(F.col("u").alias("center"), F.col("label").alias("main"))
-    apart = (
-        named.join(centers, "center").groupBy("center", "main")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("label") != F.col("main")).alias("apart")).where("apart").drop("apart")
+    several = (
+        named.groupBy("center").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high").select(F.col("center").alias("u"), "n")
     )
+    apart = _named(several, labels).select(F.col("u").alias("center"), "n", F.col("label").alias("main"))
     members = stored(named.join(apart, "center"), "members")
     allowed = f"{100 - percent} / {100 + percent}"
     leading = stored(
