@@ -4,10 +4,11 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from skiff.llm.components import connected_components
-from skiff.llm.near_duplicates import band_rows, drop_near_duplicates, near_duplicates
+from skiff.llm.near_duplicates import band_rows, drop_near_duplicates, near_duplicates, parities
 
 SCHEMA = "doc_id long, text string, node string"
 
@@ -82,3 +83,12 @@ def test_bands_find_pairs_at_the_threshold():
     for percent in (50, 80, 85, 95):
         rows = band_rows(percent)
         assert (1 - (percent / 100) ** rows) ** (192 // rows) <= 1e-6
+
+
+def test_parities_never_exceed_the_difference_of_two_sets():
+    rng = random.Random(3)
+    sets = [set(), *({rng.randrange(3000) * 7919 for _ in range(rng.randrange(1, 900))} for _ in range(30))]
+    found = parities(np.array([x for s in sets for x in sorted(s)], np.uint64), np.array([len(s) for s in sets])).to_pylist()
+    assert not any(found[0])
+    for (a, own), (b, other) in itertools.combinations(zip(sets, found, strict=True), 2):
+        assert sum(((x ^ y) % 2**64).bit_count() for x, y in zip(own, other, strict=True)) <= len(a ^ b)
