@@ -5,7 +5,8 @@ document that holds a seed is matched with one document only, the one of smalles
 that a passage that thousands share gives thousands of matches and not millions. Matches of
 two documents that stand in the same order in both are chained; gaps cost, and a Fenwick
 tree finds the best chain to extend. The words between and around a chain's seeds are then
-aligned to find where the passage starts and ends and how much of it is equal.
+aligned, and the stretches that are long and equal enough are its passages: two notices with
+other text between are two passages.
 """
 
 from __future__ import annotations
@@ -84,36 +85,74 @@ def best_chains(at: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def _extend(x: np.ndarray, y: np.ndarray) -> tuple[int, int]:
-    """How many leading words of ``x`` and ``y`` to add to a passage, and how many of them are equal."""
+def _runs(x: np.ndarray, y: np.ndarray, from_end: bool = False) -> list[tuple[int, int, int]]:
+    """Equal runs of two stretches of words, in order: (start in ``x``, start in ``y``, words).
+
+    Words are compared place by place, from the end if ``from_end``; where that leaves more
+    than two unlike words, insertions and deletions are looked for as well.
+    """
     n = min(len(x), len(y))
-    gains = np.cumsum(np.where(x[:n] == y[:n], 1, -2))
-    if not n or gains.max() <= 0:
-        return 0, 0
-    length = int(gains.argmax()) + 1
-    return length, int((x[:length] == y[:length]).sum())
-
-
-def align(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Where the passage of a chain starts and ends in ``x`` and in ``y``, and how many of its words are equal."""
-    back, equal = _extend(x[: at[0]][::-1], y[: other[0]][::-1])
-    a, b = int(at[0]), int(other[0])
-    start_x, start_y = a - back, b - back
-    for next_a, next_b in [*zip(at.tolist(), other.tolist(), strict=True), (None, None)]:
-        if next_a is None:
-            break
-        if next_a > a or next_b > b:
-            left, right = x[a:next_a], y[b:next_b]
-            if len(left) == len(right) and (same := int((left == right).sum())) >= len(left) - 2:
-                equal += same
-            elif len(left) and len(right):
-                equal += sum(m.size for m in SequenceMatcher(None, left.tolist(), right.tolist(), autojunk=False).get_matching_blocks())
-        # Seeds may overlap; words counted already are not counted again.
+    if not n:
+        return []
+    low, other_low = (len(x) - n, len(y) - n) if from_end else (0, 0)
+    same = x[low : low + n] == y[other_low : other_low + n]
+    edges = np.flatnonzero(np.diff(np.r_[False, same, False])).tolist()
+    runs = [(low + a, other_low + a, b - a) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    if same.sum() < n - 2:
+        blocks = SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks()[:-1]
+        if sum(m.size for m in blocks) > same.sum():
+            return [(m.a, m.b, m.size) for m in blocks]
+    return runs
+
+
+def align(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Equal runs of ``x`` and ``y`` in and around a chain's seeds: rows of start in ``x``, start in ``y``, words."""
+    runs: list[tuple[int, int, int]] = []
+    a = b = 0
+    for next_a, next_b in zip(at.tolist(), other.tolist(), strict=True):
+        # Seeds may overlap; words placed already are not placed again.
         done = max(0, a - next_a, b - next_b)
-        equal += max(0, SEED - done)
-        a, b = max(a, next_a + SEED), max(b, next_b + SEED)
-    on, more = _extend(x[a:], y[b:])
-    return start_x, a + on, start_y, b + on, equal + more
+        if done >= SEED:
+            continue
+        next_a, next_b = next_a + done, next_b + done
+        runs += [(a + i, b + j, n) for i, j, n in _runs(x[a:next_a], y[b:next_b], from_end=not runs)]
+        runs.append((next_a, next_b, SEED - done))
+        a, b = next_a + SEED - done, next_b + SEED - done
+    runs += [(a + i, b + j, n) for i, j, n in _runs(x[a:], y[b:])]
+    joined = np.array(runs)
+    starts = np.r_[True, (joined[1:, :2] != joined[:-1, :2] + joined[:-1, 2:]).any(axis=1)]
+    return np.c_[joined[starts, :2], np.add.reduceat(joined[:, 2], np.flatnonzero(starts))]
+
+
+def passages_of(runs: np.ndarray, min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
+    """Stretches of an alignment that are long and equal enough, the longest first.
+
+    Each is its start and end in the one text and in the other, and its number of equal words.
+    What lies before and after a passage is searched for more. A few equal words beyond a gap
+    of more than half as many do not start or end a passage.
+    """
+    starts, ends, equal = runs[:, :2], runs[:, :2] + runs[:, 2:], np.r_[0, np.cumsum(runs[:, 2])]
+    gaps = np.r_[0, (starts[1:] - ends[:-1]).max(axis=1), 0]
+    opens = (runs[:, 2] >= SEED) | (runs[:, 2] > 2 * gaps[1:])
+    closes = (runs[:, 2] >= SEED) | (runs[:, 2] > 2 * gaps[:-1])
+    found, ranges = [], [(0, len(runs))]
+    while ranges:
+        low, high = ranges.pop()
+        best = (0, 0, 0)
+        last = low + np.flatnonzero(closes[low:high])
+        for i in (low + np.flatnonzero(opens[low:high])).tolist():
+            spans = ends[last] - starts[i]
+            if not len(last) or spans[-1].min() < max(min_words, best[0] + 1):
+                break
+            longest = spans.max(axis=1)
+            fits = np.flatnonzero((spans.min(axis=1) >= min_words) & (100 * (equal[last + 1] - equal[i]) >= percent * longest))
+            if len(fits):
+                best = max(best, (int(spans[fits[-1]].min()), -i, int(last[fits[-1]])))
+        if best[0]:
+            i, j = -best[1], best[2]
+            found.append((int(starts[i, 0]), int(ends[j, 0]), int(starts[i, 1]), int(ends[j, 1]), int(equal[j + 1] - equal[i])))
+            ranges += [(low, i), (j + 1, high)]
+    return found
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,18 +206,20 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     )
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(batches: Iterator[pa.RecordBatch], min_words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-        found = []
+        rows, found = [], []
         for i in range(batch.num_rows):
             x, y, at, other = (column[c][i].values.to_numpy() for c in ("words", "other_words", "at", "other_at"))
             low, other_low = column["from"][i].as_py(), column["other_from"][i].as_py()
-            a, b, c, d, equal = align(x, y, at - low, other - other_low)
-            found.append((a + low, b + low, c + other_low, d + other_low, equal))
-        numbers = [pa.array([f[k] for f in found], pa.int64()) for k in range(5)]
+            for a, b, c, d, equal in passages_of(align(x, y, at - low, other - other_low), min_words, percent):
+                rows.append(i)
+                found.append((a + low, b + low, c + other_low, d + other_low, equal))
+        taken, numbers = pa.array(rows, pa.int64()), [pa.array([f[k] for f in found], pa.int64()) for k in range(5)]
         yield pa.RecordBatch.from_arrays(
-            [column["id"], column["other_id"], *numbers], ["id", "other_id", "start_word", "end_word", "other_start_word", "other_end_word", "n_equal"]
+            [column["id"].take(taken), column["other_id"].take(taken), *numbers],
+            ["id", "other_id", "start_word", "end_word", "other_start_word", "other_end_word", "n_equal"],
         )
 
 
@@ -232,9 +273,7 @@ def repeated_passages(
     numbers = ["start_word", "end_word", "other_start_word", "other_end_word", "n_equal"]
     return (
         chains.join(slices, ["id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"])
-        .mapInArrow(_aligned, f"id {kind}, other_id {kind}, " + ", ".join(f"{n} long" for n in numbers))
-        .where(F.least(F.col("end_word") - F.col("start_word"), F.col("other_end_word") - F.col("other_start_word")) >= min_words)
-        .where(100 * F.col("n_equal") >= percent * F.greatest(F.col("end_word") - F.col("start_word"), F.col("other_end_word") - F.col("other_start_word")))
+        .mapInArrow(lambda batches: _aligned(batches, min_words, percent), f"id {kind}, other_id {kind}, " + ", ".join(f"{n} long" for n in numbers))
         .select(F.col("id").alias(id_col), "start_word", "end_word", F.col("other_id").alias(f"other_{id_col}"), "other_start_word", "other_end_word", "n_equal")
     )
 

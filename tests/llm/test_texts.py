@@ -134,6 +134,18 @@ def test_repeated_passages(spark):
     assert repeated_passages(docs(spark, [])).collect() == []
 
 
+def test_passages_with_other_text_between(spark):
+    rng = random.Random(12)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    top, end = fresh(60), fresh(60)
+    rows = [(i, " ".join(top + fresh(gap) + end)) for i, gap in enumerate([100, 100, 60, 40])]
+    found = {(r.doc_id, r.start_word, r.end_word, r.n_equal) for r in repeated_passages(docs(spark, rows)).collect()}
+    assert found == {(i, a, a + 60, 60) for i, gap in [(1, 100), (2, 60), (3, 40)] for a in (0, 60 + gap)}
+
+
 def test_chains_rise_in_both_texts():
     at, other = np.array([0, 10, 20, 30, 5000]), np.array([100, 110, 5, 130, 140])
     assert [c.tolist() for c in best_chains(at, other)][0] == [0, 1, 3]
