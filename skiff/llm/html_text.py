@@ -34,21 +34,96 @@ _INLINE = frozenset(
 _VOID = frozenset("br hr img input link meta source wbr area base col embed param track".split())
 _BOILERPLATE = frozenset("nav footer aside form button select dialog menu".split())
 _MAIN = frozenset(("article", "main"))
-#: Words in a class, id or role that mark a part as no main text.
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
+#: Words that mark a part as no main text, and words that may stand beside them in its name.
 _MARKED = re.compile(
-    r"(?:class|id|role)\s*=\s*(?:\"[^\"]*?|'[^']*?|)(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|"
-    r"contentinfo|cookies?|disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|"
-    r"replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
-    re.I,
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|login|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
+    r"toolbar|widget"
 )
+#: Parts that may hold more text than the article they belong to.
+_DISCUSSION = re.compile(r"comment|disqus|replies", re.I)
+_BESIDE = frozenset(
+    "area articles bar block body bottom box buttons container form icons inner item left links list main outer page posts "
+    "primary right secondary section site slot top wrap wrapper".split()
+)
+
+
+def is_marked(name: str, attributes: str) -> bool:
+    """Whether a class, id or role names an element as a menu, an advert or the like.
+
+    Whole names count: ``site-footer`` is a footer, ``has-sidebar`` is no sidebar. The id of a
+    heading or of a piece of a line is a link target and says nothing about its text.
+    """
+    for kind, *values in _NAMES.findall(attributes):
+        if kind.lower() == "id" and (name in _HEADINGS or name in _INLINE):
+            continue
+        for whole in "".join(values).lower().split():
+            words = [w for w in re.split(r"[^a-z]+", whole) if w]
+            marked = [bool(_MARKED.fullmatch(w)) for w in words]
+            if any(marked) and all(m or w in _BESIDE for m, w in zip(marked, words, strict=True)):
+                return True
+    return False
+
+
+def _ends(tags: list[re.Match]) -> list[int]:
+    """For each start tag the place of the tag that ends its element, or the number of tags."""
+    ends, opened = [len(tags)] * len(tags), {}
+    for k, tag in enumerate(tags):
+        name = tag[2].lower()
+        if name in _VOID or (tag[3].endswith("/") and not tag[1]):
+            ends[k] = k
+            continue
+        stack = opened.setdefault(name, [])
+        # An unclosed paragraph or list item ends where the next one starts.
+        if stack and (tag[1] or name in ("p", "li")):
+            ends[stack.pop()] = k
+        if not tag[1]:
+            stack.append(k)
+    return ends
+
+
+def _removed(page: str, tags: list[re.Match], ends: list[int]) -> set[int]:
+    """Start tags of the parts that are no main text.
+
+    A part that holds the page's longest article or main element stays, whatever it is called.
+    So does a form or marked part with most of the page's text, except comments on an article.
+    """
+    sizes, at = [0], 0
+    for tag in tags:
+        sizes.append(sizes[-1] + len("".join(page[at : tag.start()].split())))
+        at = tag.end()
+    sizes.append(sizes[-1] + len("".join(page[at:].split())))
+    starts = [(k, tag[2].lower(), tag[3]) for k, tag in enumerate(tags) if not tag[1]]
+    marked = {k for k, name, rest in starts if "=" in rest and name not in ("body", "html") and is_marked(name, rest)}
+
+    def size(k: int) -> int:
+        return sizes[ends[k] + 1] - sizes[k + 1]
+
+    core = max((k for k, name, _ in starts if name in _MAIN and k not in marked), key=size, default=-1)
+    if core >= 0 and not size(core):
+        core = -1
+    removed = set()
+    for k, name, rest in starts:
+        if k in marked or name in _BOILERPLATE or name == "header":
+            most = 2 * size(k) > sizes[-1] and (
+                name == "form" or (k in marked and name not in _BOILERPLATE and (core < 0 or not _DISCUSSION.search(rest)))
+            )
+            if not most and not k <= core < max(ends[k], k + 1):
+                removed.add(k)
+    return removed
 
 
 def page_lines(page: str) -> list[str]:
     """Text of each block element, in order; empty lines stand for removed parts and for gaps."""
     page = _HIDDEN.sub(" ", page)
+    tags = list(_TAG.finditer(page))
+    ends = _ends(tags)
+    removed = _removed(page, tags, ends)
     lines: list[str] = []
     held: list[str] = []
-    skipped, depth, mains, at = "", 0, 0, 0
+    mains = at = k = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -56,37 +131,36 @@ def page_lines(page: str) -> list[str]:
         if text:
             lines.append(text)
 
-    for tag in _TAG.finditer(page):
-        if not depth:
-            held.append(page[at : tag.start()])
+    while k < len(tags):
+        tag = tags[k]
+        held.append(page[at : tag.start()])
         at = tag.end()
-        end, name, rest = tag[1], tag[2].lower(), tag[3]
-        if depth:
-            # An unclosed paragraph or list item ends where the next one starts.
-            if name == skipped and not rest.endswith("/"):
-                depth += -1 if end or name in ("p", "li") else 1
-            if depth or end or name not in ("p", "li"):
-                continue
-        if name in _INLINE and (end or name in _VOID or not _MARKED.search(rest)):
+        end, name = tag[1], tag[2].lower()
+        if k in removed and not (name == "header" and mains and not is_marked(name, tag[3])):
+            close()
+            lines.append("")
+            last = ends[k]
+            if last == len(tags):
+                return lines
+            at = tags[last].end() if tags[last][1] or last == k else tags[last].start()
+            k = last + 1 if tags[last][1] or last == k else last
+            continue
+        k += 1
+        if name in _INLINE:
             if name in ("br", "td", "th"):
                 held.append(" ")
             continue
         close()
-        if end:
-            if name in _MAIN and mains:
+        if name in _MAIN:
+            if end and mains:
                 mains -= 1
                 if not mains:
                     lines += [""] * WINDOW
-        elif name in _BOILERPLATE or (name == "header" and not mains) or (name != "body" and name != "html" and _MARKED.search(rest)):
-            lines.append("")
-            if name not in _VOID and not rest.endswith("/"):
-                skipped, depth = name, 1
-        elif name in _MAIN:
-            if not mains:
-                lines += [""] * WINDOW
-            mains += 1
-    if not depth:
-        held.append(page[at:])
+            elif not end:
+                if not mains:
+                    lines += [""] * WINDOW
+                mains += 1
+    held.append(page[at:])
     close()
     return lines
 

@@ -102,6 +102,25 @@ def test_main_text(body):
     assert html_text.main_text(PAGE % body) == "Head & more\n\nOne bold word next.\n\nTwo\n\nThree <3"
 
 
+ARTICLE = "<h1>Head</h1><h2 id='search'>How to search</h2><p>One long line of text.</p><p>Another line.</p>"
+
+
+@pytest.mark.parametrize("body", [
+    "<form id=aspnet><nav>Home</nav><article>%s</article></form>",
+    "<form id=aspnet><nav>Home</nav><div>%s</div></form>",
+    "<div class='layout has-sidebar'><div class='site-sidebar'>Side</div>%s</div>",
+    "<div class='content no-sidebar'>%s</div><div class='cookie-banner'>Cookies</div>",
+    "<div class='sidebar'><main>%s</main></div><section id='comments'><article class='comment'>Nice</article></section>",
+])
+def test_elements_around_the_article(body):
+    assert html_text.main_text(body % ARTICLE) == "Head\n\nHow to search\n\nOne long line of text.\n\nAnother line."
+
+
+def test_long_comments_do_not_replace_the_article():
+    page = f"<article>{ARTICLE}</article><section id='comments'>{'<p>Somebody says a lot.</p>' * 50}</section>"
+    assert html_text.main_text(page).endswith("Another line.")
+
+
 def test_pages_without_text(spark):
     rows = [(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain"), (5, "<p"), (6, "<article>" + "<p>word</p>" * 5000)]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
