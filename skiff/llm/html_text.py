@@ -1,7 +1,7 @@
 """Extract the main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped into lines, one for each block element. Parts marked as menus, adverts,
-forms and the like leave an empty line; the edges of an article or main element leave a gap
+Markup is stripped into lines, one for each block element. Menus, adverts, forms and the like
+leave one empty line, however many stand in a row; the edges of an article or main element leave a gap
 as wide as the window. Summed over a sliding window of lines, text length surges from zero
 where a run of text starts and dives to zero where it ends. The longest run is the page's
 main text.
@@ -138,7 +138,9 @@ def page_lines(page: str) -> list[str]:
         end, name = tag[1], tag[2].lower()
         if k in removed and not (name == "header" and mains and not is_marked(name, tag[3])):
             close()
-            lines.append("")
+            # Removed parts in a row are one empty line, so that they do not split the text around them.
+            if not lines or lines[-1]:
+                lines.append("")
             last = ends[k]
             if last == len(tags):
                 return lines

@@ -121,6 +121,12 @@ def test_long_comments_do_not_replace_the_article():
     assert html_text.main_text(page).endswith("Another line.")
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<div>%s</div>"])
+def test_removed_parts_in_a_row_do_not_split_the_text(around):
+    removed = "<div class='ad'>Buy</div><div class='share'>Send</div><form>Mail</form><aside>More</aside>"
+    assert html_text.main_text(around % f"<p>The first half.</p>{removed}<p>The second half.</p>") == "The first half.\n\nThe second half."
+
+
 def test_pages_without_text(spark):
     rows = [(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain"), (5, "<p"), (6, "<article>" + "<p>word</p>" * 5000)]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
