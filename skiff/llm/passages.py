@@ -1,12 +1,14 @@
 """Find passages that documents share, word for word or with small changes.
 
-Runs of a few words are hashed, and the smallest hash of each window is a seed. Every
-document that holds a seed is matched with one document only, the one of smallest id, so
-that a passage that thousands share gives thousands of matches and not millions. Matches of
-two documents that stand in the same order in both are chained; gaps cost, and a Fenwick
-tree finds the best chain to extend. The words between and around a chain's seeds are then
-aligned, and the stretches that are long and equal enough are its passages: two notices with
-other text between are two passages.
+Every run of a few words is a seed. Seeds are dealt out by hash, those that only one document
+holds are dropped, and each holder of another is matched with the first one, the document of
+smallest id, so that a passage that thousands share gives thousands of matches and not
+millions.
+
+Matches of two documents that stand in the same order in both are chained; gaps cost, and a
+Fenwick tree finds the best chain to extend. The words around and between a chain's seeds are
+then aligned, and the stretches that are long and equal enough are its passages: two notices
+with other text between are two passages.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +26,12 @@ from skiff.llm.store import stored
 from skiff.llm.words import LOWER, chunks, hash_ranges, split_words, texts_of, windows
 from skiff.session import ship_package
 
-#: Words of a seed, and seeds to choose one from: any SEED + CHOICE - 1 equal words hold a common seed.
+#: Words of a seed. Longer seeds are chosen, one at least from each run of CHOICE.
 SEED, CHOICE = 6, 12
-#: What a skipped word costs a chain; a seed is worth SEED.
-GAP_COST = 0.1
-#: Words around a chain that may belong to the passage: further out there would be another seed.
-MARGIN = SEED + CHOICE
+#: What a skipped word costs a chain; a seed is worth its words.
+GAP_COST = 0.05
+#: Parts that seeds and documents are dealt into, for each shuffle partition.
+PARTS = 8
 
 
 def seeds(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -49,28 +52,28 @@ def seeds(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def best_chains(at: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
+def best_chains(at: np.ndarray, other: np.ndarray, size: np.ndarray | int = SEED) -> list[np.ndarray]:
     """Chains of matches (word ``at`` here, word ``other`` there) that rise in both, the best first.
 
-    A chain is worth ``SEED`` for each match less ``GAP_COST`` for each word between its
+    A chain is worth the ``size`` of each match less ``GAP_COST`` for each word between its
     matches in either text. Each match belongs to one chain at most.
     """
     order = np.lexsort((-other, at))
-    at, other = at[order], other[order]
+    at, other, size = at[order], other[order], np.broadcast_to(size, len(order))[order]
     places = np.searchsorted(np.unique(other), other) + 1
-    size = int(places.max()) + 1
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
+    top = int(places.max()) + 1
+    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (top + 1)
     scores, before = np.empty(len(at)), np.full(len(at), -1)
-    for i, (a, b, place) in enumerate(zip(at.tolist(), other.tolist(), places.tolist(), strict=True)):
+    for i, (a, b, n, place) in enumerate(zip(at.tolist(), other.tolist(), size.tolist(), places.tolist(), strict=True)):
         best, k = (-np.inf, -1), place - 1
         while k > 0:
             best = max(best, tree[k])
             k &= k - 1
         gained = best[0] - GAP_COST * (a + b)
-        scores[i] = SEED + max(0.0, gained)
+        scores[i] = n + max(0.0, gained)
         before[i] = best[1] if gained > 0 else -1
-        entry, k = (scores[i] + GAP_COST * (a + b), i), place
-        while k <= size:
+        entry, k = (scores[i] + GAP_COST * (a + b + 2 * n), i), place
+        while k <= top:
             tree[k] = max(tree[k], entry)
             k += k & -k
     used, chains = np.zeros(len(at), bool), []
@@ -105,19 +108,22 @@ def _runs(x: np.ndarray, y: np.ndarray, from_end: bool = False) -> list[tuple[in
     return runs
 
 
-def align(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Equal runs of ``x`` and ``y`` in and around a chain's seeds: rows of start in ``x``, start in ``y``, words."""
+def align(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Equal runs of ``x`` and ``y`` in and around a chain's matches: rows of start in ``x``, start in ``y``, words."""
     runs: list[tuple[int, int, int]] = []
     a = b = 0
-    for next_a, next_b in zip(at.tolist(), other.tolist(), strict=True):
-        # Seeds may overlap; words placed already are not placed again.
+    for next_a, next_b, n in zip(at.tolist(), other.tolist(), size.tolist(), strict=True):
+        # Matches may overlap; words placed already are not placed again.
         done = max(0, a - next_a, b - next_b)
-        if done >= SEED:
+        next_a, next_b, n = next_a + done, next_b + done, n - done
+        # Equal hashes of unlike words are no match.
+        if n <= 0 or not np.array_equal(x[next_a : next_a + n], y[next_b : next_b + n]):
             continue
-        next_a, next_b = next_a + done, next_b + done
-        runs += [(a + i, b + j, n) for i, j, n in _runs(x[a:next_a], y[b:next_b], from_end=not runs)]
-        runs.append((next_a, next_b, SEED - done))
-        a, b = next_a + SEED - done, next_b + SEED - done
+        runs += [(a + i, b + j, m) for i, j, m in _runs(x[a:next_a], y[b:next_b], from_end=not runs)]
+        runs.append((next_a, next_b, n))
+        a, b = next_a + n, next_b + n
+    if not runs:
+        return np.zeros((0, 3), int)
     runs += [(a + i, b + j, n) for i, j, n in _runs(x[a:], y[b:])]
     joined = np.array(runs)
     starts = np.r_[True, (joined[1:, :2] != joined[:-1, :2] + joined[:-1, 2:]).any(axis=1)]
@@ -131,6 +137,8 @@ def passages_of(runs: np.ndarray, min_words: int, percent: int) -> list[tuple[in
     What lies before and after a passage is searched for more. A few equal words beyond a gap
     of more than half as many do not start or end a passage.
     """
+    if not len(runs):
+        return []
     starts, ends, equal = runs[:, :2], runs[:, :2] + runs[:, 2:], np.r_[0, np.cumsum(runs[:, 2])]
     gaps = np.r_[0, (starts[1:] - ends[:-1]).max(axis=1), 0]
     opens = (runs[:, 2] >= SEED) | (runs[:, 2] > 2 * gaps[1:])
@@ -155,35 +163,108 @@ def passages_of(runs: np.ndarray, min_words: int, percent: int) -> list[tuple[in
     return found
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lists(keys: np.ndarray, columns: list[pa.Array], names: list[str]) -> pa.RecordBatch:
+    """One row for each key, with a list of its values from each column."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
+    offsets, order = pa.array(np.r_[starts, len(keys)].astype(np.int32)), pa.array(order)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys[starts].astype(np.int32)), *[pa.ListArray.from_arrays(offsets, c.take(order)) for c in columns]], names
+    )
+
+
+def _flat(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[pa.Array]]:
+    """The rows of ``_lists`` taken apart: the key of each value, and the columns of values."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return np.zeros(0, np.int64), []
+    table = pa.Table.from_batches(held)
+    lists = [c.combine_chunks() for c in table.columns[1:]]
+    lists = [pa.concat_arrays(c.chunks) if isinstance(c, pa.ChunkedArray) else c for c in lists]
+    return np.repeat(table.column(0).to_numpy().astype(np.int64), pc.list_value_length(lists[0]).to_numpy()), [c.flatten() for c in lists]
+
+
+def _seeds(batches: Iterator[pa.RecordBatch], sizes: list[int], parts: int) -> Iterator[pa.RecordBatch]:
+    """Seeds of each size in some texts, dealt into ``parts`` for each size by the upper half of their hash."""
     for batch in batches:
-        for first, _, texts in chunks(texts_of(batch.column(1))):
+        for first, _, texts in chunks(texts_of(batch.column(1)), 4 << 20):
             words = split_words(texts)
-            hashes, owner, at = windows(hash_ranges(LOWER[texts.data], words.starts, words.ends), words.first, SEED)
-            long_enough = words.counts()[owner] >= SEED
-            hashes, owner, at = hashes[long_enough], owner[long_enough], at[long_enough]
-            chosen = seeds(hashes, owner)
-            owner = owner[chosen]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(owner + first)), pa.array(hashes[chosen].view(np.int64)),
-                    pa.array((at[chosen] - words.first[owner]).astype(np.int32)),
-                ],
-                ["id", "seed", "at"],
-            )
+            values, found = hash_ranges(LOWER[texts.data], words.starts, words.ends), []
+            for level, size in enumerate(sizes):
+                hashes, owner, at = windows(values, words.first, size)
+                chosen = words.counts()[owner] >= size
+                if level:
+                    chosen &= seeds(hashes, owner)
+                hashes, owner, at = hashes[chosen], owner[chosen], at[chosen]
+                part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+                found.append((part * len(sizes) + level, owner, hashes.astype(np.uint32).view(np.int32), (at - words.first[owner]).astype(np.int32)))
+            part, owner, seed, at = (np.concatenate(c) for c in zip(*found, strict=True))
+            yield _lists(part, [batch.column(0).take(pa.array(owner + first)), pa.array(seed), pa.array(at)], ["part", "id", "seed", "at"])
+
+
+def _matches(batches: Iterator[pa.RecordBatch], sizes: list[int], parts: int) -> Iterator[pa.RecordBatch]:
+    """Each holder of a seed with the first one, dealt into ``parts`` by document."""
+    part, columns = _flat(batches)
+    if not len(part):
+        return
+    ids, seed, at = columns[0], columns[1].to_numpy(), columns[2].to_numpy()
+    key = part << 32 | seed.view(np.uint32)
+    order = np.argsort(key)
+    same = key[order[1:]] == key[order[:-1]]
+    order = order[np.r_[False, same] | np.r_[same, False]]
+    key, at, ids = key[order], at[order], ids.take(pa.array(order))
+    known = ids.unique()
+    known = known.take(pc.sort_indices(known))
+    rank = pc.index_in(ids, known).to_numpy()
+    order = np.lexsort((at, rank, key))
+    key, at, rank = key[order], at[order], rank[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
+    first = np.repeat(starts, np.diff(np.r_[starts, len(key)]))
+    later = np.flatnonzero(rank != rank[first])
+    first = first[later]
+    names = texts_of(known.cast(pa.string()))
+    group = (hash_ranges(names.data, names.bounds[:-1], names.bounds[1:]) % np.uint64(parts)).astype(np.int32)
+    size = np.array(sizes, np.int32)[(key[later] >> 32) % len(sizes)]
+    yield _lists(
+        group[rank[later]],
+        [known.take(pa.array(rank[later])), known.take(pa.array(rank[first])), pa.array(at[later]), pa.array(at[first]), pa.array(size)],
+        ["part", "id", "other_id", "at", "other_at", "size"],
+    )
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows: list[tuple] = []
-        for i, matches in enumerate(batch.column(2)):
-            at, other = (matches.values.field(k).to_numpy() for k in (0, 1))
-            for chain in best_chains(at, other):
-                if len(chain) > 1:
-                    rows.append((i, at[chain], other[chain]))
-        taken = pa.array([r[0] for r in rows], pa.int64())
-        lists = [pa.array([r[k] for r in rows], pa.list_(pa.int32())) for k in (1, 2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(taken), batch.column(1).take(taken), *lists], ["id", "other_id", "at", "other_at"])
+    """Matches joined into runs where they follow each other, and runs into chains."""
+    part, columns = _flat(batches)
+    if not len(part):
+        return
+    ids, others = columns[0].dictionary_encode(), columns[1].dictionary_encode()
+    at, other, size = (c.to_numpy().astype(np.int64) for c in columns[2:])
+    pair = ids.indices.to_numpy().astype(np.int64) * len(others.dictionary) + others.indices.to_numpy()
+    order = np.lexsort((at, at - other, pair))
+    pair, at, other, end = pair[order], at[order], other[order], (at + size)[order]
+    line = np.cumsum(np.r_[False, (pair[1:] != pair[:-1]) | (np.diff(at - other) != 0)])
+    reach = np.maximum.accumulate(end + (line << 32)) - (line << 32)
+    starts = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (at[1:] > reach[:-1])])
+    size = reach[np.r_[starts[1:], len(at)] - 1] - at[starts]
+    pair, at, other = pair[starts], at[starts], other[starts]
+    bounds = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1], True]).tolist()
+    rows, chosen = [], []
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        for chain in best_chains(at[low:high], other[low:high], size[low:high]) if high > low + 1 else [np.zeros(1, int)]:
+            rows.append(low)
+            chosen.append(chain + low)
+    for k in range(0, len(rows), 10_000):
+        own = pair[rows[k : k + 10_000]]
+        offsets = pa.array(np.r_[0, np.cumsum([len(c) for c in chosen[k : k + 10_000]])].astype(np.int32))
+        picked = np.concatenate(chosen[k : k + 10_000])
+        yield pa.RecordBatch.from_arrays(
+            [
+                ids.dictionary.take(pa.array(own // len(others.dictionary))), others.dictionary.take(pa.array(own % len(others.dictionary))),
+                *[pa.ListArray.from_arrays(offsets, pa.array(c[picked].astype(np.int32))) for c in (at, other, size)],
+            ],
+            ["id", "other_id", "at", "other_at", "size"],
+        )
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +272,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, texts in chunks(texts_of(batch.column(1))):
             words = split_words(texts)
-            hashes = hash_ranges(LOWER[texts.data], words.starts, words.ends).view(np.int64)
+            hashes = hash_ranges(LOWER[texts.data], words.starts, words.ends).astype(np.uint32).view(np.int32)
             for i in range(len(texts)):
                 own, ranges = hashes[words.first[i] : words.first[i + 1]], batch.column(2)[first + i].values
                 starts, ends = ranges.field(0).to_numpy(), ranges.field(1).to_numpy()
@@ -211,9 +292,9 @@ def _aligned(batches: Iterator[pa.RecordBatch], min_words: int, percent: int) ->
         column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
         rows, found = [], []
         for i in range(batch.num_rows):
-            x, y, at, other = (column[c][i].values.to_numpy() for c in ("words", "other_words", "at", "other_at"))
+            x, y, at, other, size = (column[c][i].values.to_numpy() for c in ("words", "other_words", "at", "other_at", "size"))
             low, other_low = column["from"][i].as_py(), column["other_from"][i].as_py()
-            for a, b, c, d, equal in passages_of(align(x, y, at - low, other - other_low), min_words, percent):
+            for a, b, c, d, equal in passages_of(align(x, y, at - low, other - other_low, size), min_words, percent):
                 rows.append(i)
                 found.append((a + low, b + low, c + other_low, d + other_low, equal))
         taken, numbers = pa.array(rows, pa.int64()), [pa.array([f[k] for f in found], pa.int64()) for k in range(5)]
@@ -223,6 +304,24 @@ def _aligned(batches: Iterator[pa.RecordBatch], min_words: int, percent: int) ->
         )
 
 
+def _with_first_holder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out passages that add less than a seed to those shared with documents of smaller id."""
+    for batch in batches:
+        lists, kept = batch.column(1), []
+        offsets, values = lists.offsets.to_numpy(), lists.values
+        starts, ends = values.field("start_word").to_numpy(), values.field("end_word").to_numpy()
+        for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            covered = np.zeros(int(ends[low:high].max(initial=0)), bool)
+            for i in range(low, high):
+                part = covered[starts[i] : ends[i]]
+                if len(part) - part.sum() >= SEED:
+                    kept.append(i)
+                    part[:] = True
+        owner = np.searchsorted(offsets, kept, side="right") - 1
+        taken = values.take(pa.array(kept, pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner, pa.int64())), *taken.flatten()], ["id", *[f.name for f in taken.type]])
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, percent: int = 80
 ) -> DataFrame:
@@ -242,38 +341,43 @@ def repeated_passages(
     ship_package(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    found = stored(texts.mapInArrow(_seeds, f"id {kind}, seed long, at int"), "seeds")
-    first = found.groupBy("seed").agg(F.min("id").alias("other_id"), F.max("id").alias("last")).where("other_id < last")
-    shared = stored(found.join(first.select("seed", "other_id"), "seed"), "shared-seeds")
-    there = shared.where("id = other_id").groupBy("seed").agg(F.min("at").alias("other_at"))
-    matches = (
-        shared.where("id <> other_id").join(there, "seed")
-        .groupBy("id", "other_id").agg(F.collect_set(F.struct("at", "other_at")).alias("matches")).where(F.size("matches") > 1)
+    parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = [SEED]
+    chains = (
+        texts.mapInArrow(lambda b: _seeds(b, sizes, parts), f"part int, id array<{kind}>, seed array<int>, at array<int>").repartition("part")
+        .mapInArrow(lambda b: _matches(b, sizes, parts), f"part int, id array<{kind}>, other_id array<{kind}>, at array<int>, other_at array<int>, size array<int>")
+        .repartition("part").mapInArrow(_chains, f"id {kind}, other_id {kind}, at array<int>, other_at array<int>, size array<int>")
     )
-    chains = matches.mapInArrow(_chains, f"id {kind}, other_id {kind}, at array<int>, other_at array<int>")
 
     def edge(column: str, last: bool) -> Column:
-        return F.element_at(column, -1) + SEED + MARGIN if last else F.greatest(F.lit(0), F.element_at(column, 1) - MARGIN)
+        if last:
+            return F.element_at(column, -1) + F.element_at("size", -1) + min_words
+        return F.greatest(F.lit(0), F.element_at(column, 1) - min_words)
 
     chains = stored(
         chains.select(
             "*", edge("at", False).alias("from"), edge("at", True).alias("to"),
             edge("other_at", False).alias("other_from"), edge("other_at", True).alias("other_to"),
-        ).where(F.least(F.col("to") - F.col("from"), F.col("other_to") - F.col("other_from")) >= min_words),
+        ),
         "chains",
     )
     ranges = chains.select("id", "from", "to").union(chains.select("other_id", "other_from", "other_to")).distinct()
     wanted = stored(ranges.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("ranges")), "ranges")
     slices = stored(
         texts.join(wanted, "id").groupBy("id").agg(F.max("text").alias("text"), F.first("ranges").alias("ranges"))
-        .mapInArrow(_slices, f"id {kind}, from int, to int, words array<long>"),
+        .mapInArrow(_slices, f"id {kind}, from int, to int, words array<int>"),
         "slices",
     )
     other = slices.select(*[F.col(c).alias(f"other_{c}") for c in slices.columns])
     numbers = ["start_word", "end_word", "other_start_word", "other_end_word", "n_equal"]
-    return (
+    fields = ", ".join(f"{n} long" for n in numbers)
+    aligned = (
         chains.join(slices, ["id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"])
-        .mapInArrow(lambda batches: _aligned(batches, min_words, percent), f"id {kind}, other_id {kind}, " + ", ".join(f"{n} long" for n in numbers))
+        .mapInArrow(lambda batches: _aligned(batches, min_words, percent), f"id {kind}, other_id {kind}, {fields}")
+    )
+    return (
+        aligned.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("other_id", *numbers))).alias("passages"))
+        .mapInArrow(_with_first_holder, f"id {kind}, other_id {kind}, {fields}")
         .select(F.col("id").alias(id_col), "start_word", "end_word", F.col("other_id").alias(f"other_{id_col}"), "other_start_word", "other_end_word", "n_equal")
     )
 

@@ -146,6 +146,21 @@ def test_passages_with_other_text_between(spark):
     assert found == {(i, a, a + 60, 60) for i, gap in [(1, 100), (2, 60), (3, 40)] for a in (0, 60 + gap)}
 
 
+def test_edited_passages(spark):
+    rng = random.Random(13)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    rows = []
+    for i in range(60):
+        passage, every = fresh(60 + 20 * (i % 2)), (10, 8)[i % 2]
+        changed = [w if k % every != every - 1 else "new" for k, w in enumerate(passage)]
+        rows += [(2 * i, " ".join(fresh(40) + passage + fresh(40))), (2 * i + 1, " ".join(fresh(70) + changed + fresh(9)))]
+    found = {(r.doc_id, r.other_doc_id) for r in repeated_passages(docs(spark, rows)).collect()}
+    assert found == {(2 * i + 1, 2 * i) for i in range(60)}
+
+
 def test_chains_rise_in_both_texts():
     at, other = np.array([0, 10, 20, 30, 5000]), np.array([100, 110, 5, 130, 140])
     assert [c.tolist() for c in best_chains(at, other)][0] == [0, 1, 3]
