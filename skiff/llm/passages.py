@@ -3,7 +3,8 @@
 Every run of a few words is a seed. Seeds are dealt out by hash, those that only one document
 holds are dropped, and each holder of another is matched with the first one, the document of
 smallest id, so that a passage that thousands share gives thousands of matches and not
-millions.
+millions. Where the parts of a passage have different first holders, longer seeds find the
+first document that has them together.
 
 Matches of two documents that stand in the same order in both are chained; gaps cost, and a
 Fenwick tree finds the best chain to extend. The words around and between a chain's seeds are
@@ -342,7 +343,8 @@ def repeated_passages(
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = [SEED]
+    # Any run of min_words equal words holds a common seed of the longest size, any half as long one of the middle size.
+    sizes = [SEED, *[n for n in (min_words // 2 - CHOICE + 1, min_words - CHOICE + 1) if n > SEED]]
     chains = (
         texts.mapInArrow(lambda b: _seeds(b, sizes, parts), f"part int, id array<{kind}>, seed array<int>, at array<int>").repartition("part")
         .mapInArrow(lambda b: _matches(b, sizes, parts), f"part int, id array<{kind}>, other_id array<{kind}>, at array<int>, other_at array<int>, size array<int>")

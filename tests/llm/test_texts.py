@@ -161,6 +161,18 @@ def test_edited_passages(spark):
     assert found == {(2 * i + 1, 2 * i) for i in range(60)}
 
 
+def test_parts_with_different_first_holders(spark):
+    rng = random.Random(14)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    one, two = fresh(40), fresh(40)
+    texts = [fresh(30) + one, two + fresh(30), one[-20:] + two[:20] + fresh(30), fresh(20) + one + two, one + two + fresh(20)]
+    found = [tuple(r) for r in repeated_passages(docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()]
+    assert found == [(4, 0, 80, 3, 20, 100, 80)]
+
+
 def test_chains_rise_in_both_texts():
     at, other = np.array([0, 10, 20, 30, 5000]), np.array([100, 110, 5, 130, 140])
     assert [c.tolist() for c in best_chains(at, other)][0] == [0, 1, 3]
