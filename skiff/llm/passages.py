@@ -131,6 +131,15 @@ def align(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray, size:
     return np.c_[joined[starts, :2], np.add.reduceat(joined[:, 2], np.flatnonzero(starts))]
 
 
+def may_share(x: np.ndarray, y: np.ndarray, min_words: int, percent: int) -> bool:
+    """Whether some stretch of ``x`` is long enough and has enough words that occur in ``y`` at all.
+
+    Every passage is such a stretch, so that texts without one need no alignment.
+    """
+    sums = np.r_[0, np.cumsum(np.where(np.isin(x, y), 100, 0) - percent)]
+    return len(x) >= min_words and bool((sums[min_words:] >= np.minimum.accumulate(sums)[: len(sums) - min_words]).any())
+
+
 def passages_of(runs: np.ndarray, min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
     """Stretches of an alignment that are long and equal enough, the longest first.
 
@@ -294,6 +303,8 @@ def _aligned(batches: Iterator[pa.RecordBatch], min_words: int, percent: int) ->
         rows, found = [], []
         for i in range(batch.num_rows):
             x, y, at, other, size = (column[c][i].values.to_numpy() for c in ("words", "other_words", "at", "other_at", "size"))
+            if not may_share(x, y, min_words, percent):
+                continue
             low, other_low = column["from"][i].as_py(), column["other_from"][i].as_py()
             for a, b, c, d, equal in passages_of(align(x, y, at - low, other - other_low, size), min_words, percent):
                 rows.append(i)
