@@ -207,18 +207,6 @@ class WordPairs:
         return [array("i", b"".join([cache[run] for run in runs])) for runs in split]
 
 
-def encode(self, text: str) -> array:
-        out, cache = array("i"), self.cache
-        for run in _WHITE_SPACE.split(text):
-            ids = cache.get(run)
-            if ids is None:
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                ids = cache[run] = self._encode_run(run)
-            out.extend(ids)
-        return out
-
-
 def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text: columns ``id_col`` and ``ids``, one row for each input row.
 

@@ -143,7 +143,7 @@ def windows(values: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     owner = np.repeat(np.arange(len(counts)), n)
     at = np.arange(len(owner)) + (first[:-1] - (np.cumsum(n) - n))[owner]
     sums = np.zeros(len(values), np.uint64)
-    for j in range(size):
+    for j in range(min(size, len(values))):
         sums[: len(values) - j] += values[j:] * factors[j]
     for text in np.flatnonzero((counts > 0) & (counts < size)):
         low, high = first[text], first[text + 1]
