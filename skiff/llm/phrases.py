@@ -28,7 +28,7 @@ from skiff.llm.words import LOWER, Texts, chunks, hash_ranges, mix64, split_word
 from skiff.session import ship_package
 
 #: Text whose stripes are merged before they leave a task.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 #: Parts of a prefix's stripe, so that words after a very common one are merged by several tasks.
 PARTS = 16
 #: Bits of the filter of frequent phrases (8 MiB), in rows of the size that Spark's bitmap functions use.
@@ -52,18 +52,19 @@ def _stripes_of(texts: Texts, langs: np.ndarray, names: pa.Array, size: int, par
     """Stripes of some texts: the words after each prefix of ``size - 1`` words, with their counts."""
     data = LOWER[texts.data]
     words = split_words(Texts(data, texts.bounds), _SEPARATORS)
-    lengths = words.ends - words.starts
-    places = np.repeat(words.starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    offsets = np.r_[0, np.cumsum(lengths)].astype(np.int64)
-    spelled = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data[places])).dictionary_encode()
+    offsets = np.r_[0, np.cumsum(words.ends - words.starts)]
+    # Words are all bytes that are no separators, so leaving those out spells them in a row.
+    letters = pa.py_buffer(data[~_SEPARATORS[data]])
+    spelled = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), letters).dictionary_encode()
     ids, vocabulary = spelled.indices.to_numpy().astype(np.int64), spelled.dictionary
-    owner = words.text_of()
-    piece = np.cumsum(_PIECE_ENDS[data])[words.starts] if len(data) else words.starts
+    spelling = texts_of(vocabulary)
+    hashes = hash_ranges(spelling.data, spelling.bounds[:-1], spelling.bounds[1:])
+    owner, piece = words.text_of(), np.searchsorted(np.flatnonzero(_PIECE_ENDS[data]), words.starts)
     n = max(len(ids) - size + 1, 0)
     whole = (owner[:n] == owner[size - 1 :]) & (piece[:n] == piece[size - 1 :])
     if frequent is not None:
-        hashes = hash_ranges(data, words.starts, words.ends)
-        part = _phrase_bits([hashes[k : len(hashes) - size + 2 + k] for k in range(size - 1)]) if n else np.zeros(1, np.int64)
+        own = hashes[ids]
+        part = _phrase_bits([own[k : len(own) - size + 2 + k] for k in range(size - 1)]) if n else np.zeros(1, np.int64)
         known = (frequent[part >> 3] >> (part & 7).astype(np.uint8) & 1).astype(bool)
         whole &= known[:n] & known[1 : n + 1]
     at = np.flatnonzero(whole)
@@ -75,8 +76,7 @@ def _stripes_of(texts: Texts, langs: np.ndarray, names: pa.Array, size: int, par
     if size == 1:
         kinds, first = np.unique(prefix, return_index=True)
         prefix = np.searchsorted(kinds, prefix)
-    spelling = texts_of(vocabulary)
-    part = (hash_ranges(spelling.data, spelling.bounds[:-1], spelling.bounds[1:]) % np.uint64(parts)).astype(np.int64)
+    part = (hashes % np.uint64(parts)).astype(np.int64)
     codes, counts = np.unique((prefix * parts + part[last]) * max(len(vocabulary), 1) + last, return_counts=True)
     stripe, last = np.divmod(codes, max(len(vocabulary), 1))
     starts = np.flatnonzero(np.r_[True, stripe[1:] != stripe[:-1]]) if len(stripe) else np.zeros(0, int)
