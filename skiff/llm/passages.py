@@ -1,15 +1,17 @@
 """Find passages that documents share, word for word or with small changes.
 
-Every run of a few words is a seed. Seeds are dealt out by hash, those that only one document
-holds are dropped, and each holder of another is matched with the first one, the document of
-smallest id, so that a passage that thousands share gives thousands of matches and not
-millions. Where the parts of a passage have different first holders, longer seeds find the
-first document that has them together.
+Texts that several documents have whole are compared once. In the others, eight words around
+any ninth are a seed, so that a passage keeps some seeds even if every fifth word is another
+one. Seeds are dealt out by hash, those that only one document holds are dropped, and each
+holder of another is matched with the first one, the document of smallest id, so that a passage
+that thousands share gives thousands of matches and not millions. Where the parts of a passage
+have different first holders, longer seeds find the first document that has them together.
 
 Matches of two documents that stand in the same order in both are chained; gaps cost, and a
-Fenwick tree finds the best chain to extend. The words around and between a chain's seeds are
-then aligned, and the stretches that are long and equal enough are its passages: two notices
-with other text between are two passages.
+Fenwick tree finds the best chain to extend. Chains that add nothing to a longer one are left
+out. The words around and between the matches of the others are then aligned, and the stretches
+that are long and equal enough are the passages: two notices with other text between are two
+passages.
 """
 
 from __future__ import annotations
@@ -23,12 +25,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.llm.store import stored
-from skiff.llm.words import LOWER, chunks, hash_ranges, split_words, texts_of, windows
+from skiff.llm.store import broadcast_if_small, stored
+from skiff.llm.words import LOWER, chunks, hash_ranges, mix64, split_words, texts_of, windows
 from skiff.session import ship_package
 
-#: Words of a seed. Longer seeds are chosen, one at least from each run of CHOICE.
-SEED, CHOICE = 6, 12
+#: Words that a seed spans, and the place in it that may hold any word. One of SAMPLE is used, by its hash.
+SEED, FREE, SAMPLE = 9, 4, 2
+#: Longer seeds have no free place; at least one is used from each run of CHOICE.
+CHOICE = 12
+#: Words without a match that a run of matches may leave out.
+RUN_GAP = 9
 #: What a skipped word costs a chain; a seed is worth its words.
 GAP_COST = 0.05
 #: Parts that seeds and documents are dealt into, for each shuffle partition.
@@ -89,26 +95,39 @@ def best_chains(at: np.ndarray, other: np.ndarray, size: np.ndarray | int = SEED
     return chains
 
 
-def _runs(x: np.ndarray, y: np.ndarray, from_end: bool = False) -> list[tuple[int, int, int]]:
-    """Equal runs of two stretches of words, in order: (start in ``x``, start in ``y``, words).
+def _placed(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs of two stretches of as many words, compared place by place: (start, start, words)."""
+    edges = np.flatnonzero(np.diff(np.r_[False, x == y, False])).tolist()
+    return [(a, a, b - a) for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
-    Words are compared place by place, from the end if ``from_end``; where that leaves more
-    than two unlike words, insertions and deletions are looked for as well.
-    """
+
+def _between(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs of the words between two matches; insertions and deletions are looked for as well."""
     n = min(len(x), len(y))
-    if not n:
-        return []
-    low, other_low = (len(x) - n, len(y) - n) if from_end else (0, 0)
-    same = x[low : low + n] == y[other_low : other_low + n]
-    edges = np.flatnonzero(np.diff(np.r_[False, same, False])).tolist()
-    runs = [(low + a, other_low + a, b - a) for a, b in zip(edges[::2], edges[1::2], strict=True)]
-    if same.sum() < n - 2:
+    runs = _placed(x[:n], y[:n])
+    if sum(r[2] for r in runs) < n - 2:
         blocks = SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks()[:-1]
-        if sum(m.size for m in blocks) > same.sum():
+        if sum(m.size for m in blocks) > sum(r[2] for r in runs):
             return [(m.a, m.b, m.size) for m in blocks]
     return runs
 
 
+def _beyond(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs of the words that follow a match, place by place as far as that goes.
+
+    Where two words in a row are unlike but most of the next ones occur in both, words were
+    inserted or deleted.
+    """
+    n = min(len(x), len(y))
+    unlike = x[:n] != y[:n]
+    gaps = np.flatnonzero(unlike[1:] & unlike[:-1])
+    if len(gaps):
+        k = int(gaps[0])
+        if 4 * int(np.isin(x[k : k + 8], y[k:]).sum()) >= 3 * min(8, len(x) - k):
+            return _placed(x[:k], y[:k]) + [(k + i, k + j, m) for i, j, m in _between(x[k:], y[k:])]
+    return _placed(x[:n], y[:n])
+
+
 def align(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Equal runs of ``x`` and ``y`` in and around a chain's matches: rows of start in ``x``, start in ``y``, words."""
     runs: list[tuple[int, int, int]] = []
@@ -117,15 +136,20 @@ def align(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray, size:
         # Matches may overlap; words placed already are not placed again.
         done = max(0, a - next_a, b - next_b)
         next_a, next_b, n = next_a + done, next_b + done, n - done
+        placed = _placed(x[next_a : next_a + n], y[next_b : next_b + n]) if n > 0 else []
         # Equal hashes of unlike words are no match.
-        if n <= 0 or not np.array_equal(x[next_a : next_a + n], y[next_b : next_b + n]):
+        if 2 * sum(r[2] for r in placed) < n or n <= 0:
             continue
-        runs += [(a + i, b + j, m) for i, j, m in _runs(x[a:next_a], y[b:next_b], from_end=not runs)]
-        runs.append((next_a, next_b, n))
+        if runs:
+            runs += [(a + i, b + j, m) for i, j, m in _between(x[a:next_a], y[b:next_b])]
+        else:
+            before = _beyond(x[:next_a][::-1], y[:next_b][::-1])
+            runs += [(next_a - i - m, next_b - j - m, m) for i, j, m in before[::-1]]
+        runs += [(next_a + i, next_b + j, m) for i, j, m in placed]
         a, b = next_a + n, next_b + n
     if not runs:
         return np.zeros((0, 3), int)
-    runs += [(a + i, b + j, n) for i, j, n in _runs(x[a:], y[b:])]
+    runs += [(a + i, b + j, n) for i, j, n in _beyond(x[a:], y[b:])]
     joined = np.array(runs)
     starts = np.r_[True, (joined[1:, :2] != joined[:-1, :2] + joined[:-1, 2:]).any(axis=1)]
     return np.c_[joined[starts, :2], np.add.reduceat(joined[:, 2], np.flatnonzero(starts))]
@@ -195,6 +219,20 @@ def _flat(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[pa.Array]
     return np.repeat(table.column(0).to_numpy().astype(np.int64), pc.list_value_length(lists[0]).to_numpy()), [c.flatten() for c in lists]
 
 
+def spaced(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words around each free place: (hash, text index, first word), as ``windows`` gives them."""
+    counts = np.diff(first)
+    n = np.maximum(counts - SEED + 1, 0)
+    owner = np.repeat(np.arange(len(counts)), n)
+    at = np.arange(len(owner)) + (first[:-1] - (np.cumsum(n) - n))[owner]
+    factors = mix64(np.arange(1, SEED + 1, dtype=np.uint64)) | np.uint64(1)
+    total = np.zeros(len(at), np.uint64)
+    for j in range(SEED):
+        if j != FREE:
+            total += values[at + j] * factors[j]
+    return mix64(total), owner, at
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], sizes: list[int], parts: int) -> Iterator[pa.RecordBatch]:
     """Seeds of each size in some texts, dealt into ``parts`` for each size by the upper half of their hash."""
     for batch in batches:
@@ -202,10 +240,12 @@ def _seeds(batches: Iterator[pa.RecordBatch], sizes: list[int], parts: int) -> I
             words = split_words(texts)
             values, found = hash_ranges(LOWER[texts.data], words.starts, words.ends), []
             for level, size in enumerate(sizes):
-                hashes, owner, at = windows(values, words.first, size)
-                chosen = words.counts()[owner] >= size
                 if level:
-                    chosen &= seeds(hashes, owner)
+                    hashes, owner, at = windows(values, words.first, size)
+                    chosen = (words.counts()[owner] >= size) & seeds(hashes, owner)
+                else:
+                    hashes, owner, at = spaced(values, words.first)
+                    chosen = (hashes >> np.uint64(16)) % np.uint64(SAMPLE) == 0
                 hashes, owner, at = hashes[chosen], owner[chosen], at[chosen]
                 part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 found.append((part * len(sizes) + level, owner, hashes.astype(np.uint32).view(np.int32), (at - words.first[owner]).astype(np.int32)))
@@ -232,7 +272,11 @@ def _matches(batches: Iterator[pa.RecordBatch], sizes: list[int], parts: int) ->
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
     first = np.repeat(starts, np.diff(np.r_[starts, len(key)]))
     later = np.flatnonzero(rank != rank[first])
-    first = first[later]
+    # Where a document repeats a seed, its places are matched with those of the first holder in turn.
+    own = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (rank[1:] != rank[:-1])]) if len(key) else np.zeros(0, int)
+    times = np.diff(np.r_[own, len(key)])
+    turn = np.arange(len(key)) - np.repeat(own, times)
+    first = first[later] + turn[later] % np.repeat(times, times)[first[later]]
     names = texts_of(known.cast(pa.string()))
     group = (hash_ranges(names.data, names.bounds[:-1], names.bounds[1:]) % np.uint64(parts)).astype(np.int32)
     size = np.array(sizes, np.int32)[(key[later] >> 32) % len(sizes)]
@@ -243,7 +287,23 @@ def _matches(batches: Iterator[pa.RecordBatch], sizes: list[int], parts: int) ->
     )
 
 
-def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _telling(chains: list[tuple[int, np.ndarray]], at: np.ndarray, end: np.ndarray, gaps: np.ndarray, min_words: int) -> list[tuple[int, np.ndarray]]:
+    """The chains of one document without those that add less than a seed to longer and certain ones.
+
+    A chain is certain if it is as long as a passage and matches cover four fifths of it.
+    """
+    covered, kept = np.zeros(int(max(end[c].max() for _, c in chains)), bool), []
+    for pair, chain in sorted(chains, key=lambda c: int(at[c[1][0]] - end[c[1][-1]])):
+        low, high = int(at[chain[0]]), int(end[chain[-1]])
+        if high - low - int(covered[low:high].sum()) < SEED:
+            continue
+        kept.append((pair, chain))
+        if high - low >= min_words and 5 * int((end[chain] - at[chain] - gaps[chain]).sum()) >= 4 * (high - low):
+            covered[low:high] = True
+    return kept
+
+
+def _chains(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Matches joined into runs where they follow each other, and runs into chains."""
     part, columns = _flat(batches)
     if not len(part):
@@ -255,23 +315,30 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pair, at, other, end = pair[order], at[order], other[order], (at + size)[order]
     line = np.cumsum(np.r_[False, (pair[1:] != pair[:-1]) | (np.diff(at - other) != 0)])
     reach = np.maximum.accumulate(end + (line << 32)) - (line << 32)
-    starts = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (at[1:] > reach[:-1])])
-    size = reach[np.r_[starts[1:], len(at)] - 1] - at[starts]
-    pair, at, other = pair[starts], at[starts], other[starts]
-    bounds = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1], True]).tolist()
-    rows, chosen = [], []
-    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-        for chain in best_chains(at[low:high], other[low:high], size[low:high]) if high > low + 1 else [np.zeros(1, int)]:
-            rows.append(low)
-            chosen.append(chain + low)
-    for k in range(0, len(rows), 10_000):
-        own = pair[rows[k : k + 10_000]]
-        offsets = pa.array(np.r_[0, np.cumsum([len(c) for c in chosen[k : k + 10_000]])].astype(np.int32))
-        picked = np.concatenate(chosen[k : k + 10_000])
+    starts = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (at[1:] > reach[:-1] + RUN_GAP)])
+    gaps = np.r_[0, np.where(line[1:] == line[:-1], np.maximum(at[1:] - reach[:-1], 0), 0)]
+    gaps[starts] = 0
+    end = reach[np.r_[starts[1:], len(at)] - 1]
+    pair, at, other, gaps = pair[starts], at[starts], other[starts], np.add.reduceat(gaps, starts)
+    doc = pair // len(others.dictionary)
+    bounds = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1], True])
+    chains: list[tuple[int, np.ndarray]] = []
+    own: list[tuple[int, np.ndarray]] = []
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        if own and doc[low] != doc[own[0][0]]:
+            chains += _telling(own, at, end, gaps, min_words) if len(own) > 1 else own
+            own = []
+        own += [(low, c + low) for c in (best_chains(at[low:high], other[low:high], (end - at)[low:high]) if high > low + 1 else [np.zeros(1, int)])]
+    chains += _telling(own, at, end, gaps, min_words)
+    for k in range(0, len(chains), 10_000):
+        rows, chosen = zip(*chains[k : k + 10_000], strict=True)
+        pairs = pair[list(rows)]
+        offsets = pa.array(np.r_[0, np.cumsum([len(c) for c in chosen])].astype(np.int32))
+        picked = np.concatenate(chosen)
         yield pa.RecordBatch.from_arrays(
             [
-                ids.dictionary.take(pa.array(own // len(others.dictionary))), others.dictionary.take(pa.array(own % len(others.dictionary))),
-                *[pa.ListArray.from_arrays(offsets, pa.array(c[picked].astype(np.int32))) for c in (at, other, size)],
+                ids.dictionary.take(pa.array(pairs // len(others.dictionary))), others.dictionary.take(pa.array(pairs % len(others.dictionary))),
+                *[pa.ListArray.from_arrays(offsets, pa.array(c[picked].astype(np.int32))) for c in (at, other, end - at)],
             ],
             ["id", "other_id", "at", "other_at", "size"],
         )
@@ -353,18 +420,25 @@ def repeated_passages(
     ship_package(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
+    digest = F.sha2("text", 256)
+    known = stored(texts.select("id", digest.alias("digest"), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words")), "digests")
+    known = known.groupBy("id").agg(F.max(F.struct("digest", "n_words")).alias("own")).select("id", "own.*").where(F.col("n_words") >= min_words)
+    known = stored(known.join(known.groupBy("digest").agg(F.min("id").alias("first_id")), "digest"), "first-copies")
+    distinct = broadcast_if_small(known.where("id = first_id").select("id", "digest"))
+    texts = texts.join(distinct, (texts["id"] == distinct["id"]) & (digest == distinct["digest"]), "left_semi")
+
     parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Any run of min_words equal words holds a common seed of the longest size, any half as long one of the middle size.
-    sizes = [SEED, *[n for n in (min_words // 2 - CHOICE + 1, min_words - CHOICE + 1) if n > SEED]]
+    # Any run of min_words equal words holds a common seed of the longer size.
+    sizes = [SEED, *[n for n in [min_words - CHOICE + 1] if n > SEED]]
     chains = (
         texts.mapInArrow(lambda b: _seeds(b, sizes, parts), f"part int, id array<{kind}>, seed array<int>, at array<int>").repartition("part")
         .mapInArrow(lambda b: _matches(b, sizes, parts), f"part int, id array<{kind}>, other_id array<{kind}>, at array<int>, other_at array<int>, size array<int>")
-        .repartition("part").mapInArrow(_chains, f"id {kind}, other_id {kind}, at array<int>, other_at array<int>, size array<int>")
+        .repartition("part").mapInArrow(lambda b: _chains(b, min_words), f"id {kind}, other_id {kind}, at array<int>, other_at array<int>, size array<int>")
     )
 
     def edge(column: str, last: bool) -> Column:
         if last:
-            return F.element_at(column, -1) + F.element_at("size", -1) + min_words
+            return F.array_max(F.zip_with(column, "size", lambda start, n: start + n)) + min_words
         return F.greatest(F.lit(0), F.element_at(column, 1) - min_words)
 
     chains = stored(
@@ -377,8 +451,7 @@ def repeated_passages(
     ranges = chains.select("id", "from", "to").union(chains.select("other_id", "other_from", "other_to")).distinct()
     wanted = stored(ranges.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("ranges")), "ranges")
     slices = stored(
-        texts.join(wanted, "id").groupBy("id").agg(F.max("text").alias("text"), F.first("ranges").alias("ranges"))
-        .mapInArrow(_slices, f"id {kind}, from int, to int, words array<int>"),
+        texts.join(broadcast_if_small(wanted), "id").select("id", "text", "ranges").mapInArrow(_slices, f"id {kind}, from int, to int, words array<int>"),
         "slices",
     )
     other = slices.select(*[F.col(c).alias(f"other_{c}") for c in slices.columns])
@@ -388,10 +461,15 @@ def repeated_passages(
         chains.join(slices, ["id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"])
         .mapInArrow(lambda batches: _aligned(batches, min_words, percent), f"id {kind}, other_id {kind}, {fields}")
     )
-    return (
+    found = (
         aligned.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("other_id", *numbers))).alias("passages"))
         .mapInArrow(_with_first_holder, f"id {kind}, other_id {kind}, {fields}")
-        .select(F.col("id").alias(id_col), "start_word", "end_word", F.col("other_id").alias(f"other_{id_col}"), "other_start_word", "other_end_word", "n_equal")
+    )
+    whole = known.where("id <> first_id").select(
+        "id", F.col("first_id").alias("other_id"), *[(F.lit(0) if n.endswith("start_word") else F.col("n_words")).cast("long").alias(n) for n in numbers]
+    )
+    return found.unionByName(whole).select(
+        F.col("id").alias(id_col), "start_word", "end_word", F.col("other_id").alias(f"other_{id_col}"), "other_start_word", "other_end_word", "n_equal"
     )
 
 

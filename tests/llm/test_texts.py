@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from skiff.llm.contamination import benchmark_overlap, drop_contaminated
 from skiff.llm.lines import drop_repeated_lines
@@ -161,6 +162,30 @@ def test_edited_passages(spark):
     assert found == {(2 * i + 1, 2 * i) for i in range(60)}
 
 
+@pytest.mark.parametrize("edit", [5, 6, 8, "deleted"])
+def test_most_passages_with_many_edits_are_found(spark, edit):
+    rng = random.Random(15)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    rows = []
+    for i in range(100):
+        passage = fresh(60)
+        changed = [w for k, w in enumerate(passage) if k % 12 != 7] if edit == "deleted" else [w if k % edit != edit - 1 else "new" for k, w in enumerate(passage)]
+        rows += [(2 * i, " ".join(fresh(40) + passage + fresh(40))), (2 * i + 1, " ".join(fresh(70) + changed + fresh(9)))]
+    found = {(r.doc_id, r.other_doc_id) for r in repeated_passages(docs(spark, rows)).collect()}
+    assert found <= {(2 * i + 1, 2 * i) for i in range(100)} and len(found) >= 90
+
+
+def test_whole_copies_and_repeated_words(spark):
+    rng = random.Random(16)
+    text, clean = (" ".join(f"w{rng.randrange(10**9)}" for _ in range(200)) for _ in "ab")
+    rows = [(3, text), (1, text), (2, text), (2, "x"), (4, "again " * 3000), (5, "again " * 2000 + "end"), (6, clean), (7, "three short words")]
+    found = {(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in repeated_passages(docs(spark, rows)).collect()}
+    assert {f[:2] for f in found} == {(2, 1), (3, 1), (5, 4)} and (3, 1, 0, 200) in found and (5, 4, 0, 2000) in found
+
+
 def test_parts_with_different_first_holders(spark):
     rng = random.Random(14)
 
