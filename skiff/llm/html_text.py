@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from skiff.session import ship_package
 
-#: Lines of a block; a gap of as many empty lines separates two runs of text.
+#: Lines of a block; a gap of as many lines without text separates two runs of text.
 WINDOW = 3
+#: Characters that a menu entry or a button may have.
+MENU_ENTRY = 25
 _HIDDEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head|textarea|iframe|object)\b[^>]*>.*?(?:</\1\s*>|$)|<![^>]*>|<\?[^>]*>",
     re.S | re.I,
 )
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?")
+# A quote opens a value only after an equals sign; elsewhere it is an ordinary character.
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>?")
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike "
     "strong sub sup td th time tt u var wbr".split()
@@ -115,32 +118,45 @@ def _removed(page: str, tags: list[re.Match], ends: list[int]) -> set[int]:
     return removed
 
 
-def page_lines(page: str) -> list[str]:
-    """Text of each block element, in order; empty lines stand for removed parts and for gaps."""
+def page_lines(page: str) -> list[tuple[str, int, bool]]:
+    """Text of each block element, in order, with its length and whether an article or main element holds it.
+
+    Outside of those elements and of headings the text of links has no length. Empty lines stand
+    for removed parts and for the edges of articles.
+    """
     page = _HIDDEN.sub(" ", page)
     tags = list(_TAG.finditer(page))
     ends = _ends(tags)
     removed = _removed(page, tags, ends)
-    lines: list[str] = []
+    lines: list[tuple[str, int, bool]] = []
     held: list[str] = []
-    mains = at = k = 0
+    mains = at = k = plain = 0
+    linked = heading = False
+
+    def hold(piece: str) -> None:
+        nonlocal plain
+        held.append(piece)
+        if mains or heading or not linked:
+            plain += len("".join(piece.split()))
 
     def close() -> None:
+        nonlocal plain
         text = " ".join(html.unescape("".join(held)).split())
-        held.clear()
         if text:
-            lines.append(text)
+            lines.append((text, plain, mains > 0))
+        held.clear()
+        plain = 0
 
     while k < len(tags):
         tag = tags[k]
-        held.append(page[at : tag.start()])
+        hold(page[at : tag.start()])
         at = tag.end()
         end, name = tag[1], tag[2].lower()
         if k in removed and not (name == "header" and mains and not is_marked(name, tag[3])):
             close()
             # Removed parts in a row are one empty line, so that they do not split the text around them.
-            if not lines or lines[-1]:
-                lines.append("")
+            if not lines or lines[-1][0]:
+                lines.append(("", 0, False))
             last = ends[k]
             if last == len(tags):
                 return lines
@@ -151,35 +167,51 @@ def page_lines(page: str) -> list[str]:
         if name in _INLINE:
             if name in ("br", "td", "th"):
                 held.append(" ")
+            elif name == "a":
+                linked = not end
             continue
         close()
+        linked, heading = False, name in _HEADINGS and not end
         if name in _MAIN:
             if end and mains:
                 mains -= 1
                 if not mains:
-                    lines += [""] * WINDOW
+                    lines += [("", 0, False)] * WINDOW
             elif not end:
                 if not mains:
-                    lines += [""] * WINDOW
+                    lines += [("", 0, False)] * WINDOW
                 mains += 1
-    held.append(page[at:])
+    hold(page[at:])
     close()
     return lines
 
 
 def main_text(page: str) -> str:
-    """The blocks of the longest run of text, with an empty line between."""
+    """The blocks of the richest run of text, with an empty line between.
+
+    Text length, summed over windows of lines, surges where a run starts and dives where it
+    ends. The richest run has the most text in lines longer than a menu entry. If it lies in an
+    article or main element, those elements are the main text, all of them and as a whole.
+    """
     lines = page_lines(page)
-    lengths = np.array([0] * WINDOW + [len(x) for x in lines] + [0] * WINDOW)
+    lengths = np.array([0] * WINDOW + [n for _, n, _ in lines] + [0] * WINDOW)
     blocks = np.convolve(lengths, np.ones(WINDOW, int), "valid") > 0
     surges = np.flatnonzero(blocks[1:] & ~blocks[:-1])
     dives = np.flatnonzero(~blocks[1:] & blocks[:-1])
-    if not len(surges):
+    runs = []
+    for a, b in zip(surges.tolist(), dives.tolist(), strict=True):
+        own = lines[a : b + 1 - WINDOW]
+        while own and not own[0][1]:
+            own = own[1:]
+        while own and not own[-1][1]:
+            own = own[:-1]
+        runs.append((sum(max(0, n - MENU_ENTRY) for _, n, _ in own), sum(n for _, n, _ in own), own))
+    if not runs:
         return ""
-    totals = np.r_[0, np.cumsum(lengths)]
-    runs = [(int(totals[min(b + 1, len(lengths))] - totals[a]), a, b) for a, b in zip(surges, dives, strict=True)]
-    _, first, last = max(runs, key=lambda r: (r[0], -r[1]))
-    return "\n\n".join(x for x in lines[max(0, first - WINDOW) : max(0, last + 1 - WINDOW)] if x)
+    *_, best = max(runs, key=lambda r: r[:2])
+    if any(inside for _, _, inside in best):
+        best = [line for line in lines if line[2]]
+    return "\n\n".join(text for text, _, _ in best if text)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -127,6 +127,19 @@ def test_removed_parts_in_a_row_do_not_split_the_text(around):
     assert html_text.main_text(around % f"<p>The first half.</p>{removed}<p>The second half.</p>") == "The first half.\n\nThe second half."
 
 
+def test_irregular_pages():
+    long = "A paragraph of an article has more words than an entry of a menu has."
+    menu = "".join(f"<div><a href=x>Menu entry {i}</a></div>" for i in range(60))
+    # Lengths alone tell an article from menus; its short lines stay.
+    page = f"{menu}<h1><a href=x>Title</a></h1><p>{long}</p><ul><li>milk</li><li>tea</li><li>egg</li><li>rye</li></ul><p>{long}</p>{menu}"
+    assert html_text.main_text(page) == "\n\n".join(["Title", long, "milk", "tea", "egg", "rye", long])
+    assert html_text.main_text("".join(f"<div>Entry {i}</div>" for i in range(60)) + "<div><a>x</a></div>" * 3 + f"<p>{long}</p>") == long
+    # A quote inside a value without quotes is an ordinary character.
+    assert html_text.main_text(f"<article><p>Start.</p><a title=it's>more</a><p>{long}</p><p>It's over.</p></article>") == f"Start.\n\nmore\n\n{long}\n\nIt's over."
+    assert html_text.main_text(f"<article><p>{long} 1</p></article><nav>menu</nav><article><p>{long} 2</p></article>") == f"{long} 1\n\n{long} 2"
+    assert html_text.main_text("<p class='a" + " x=" * 50_000) == ""
+
+
 def test_pages_without_text(spark):
     rows = [(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain"), (5, "<p"), (6, "<article>" + "<p>word</p>" * 5000)]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
