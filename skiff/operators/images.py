@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -322,6 +322,33 @@ def train_augment(df: DataFrame, seed: int, epoch: int, size=OUTPUT_SIZE, as_ten
     return _map_images(df.select(*cols, *extra), fn, schema)
 
 
+def embed_images(samples: DataFrame, backbone: Callable[[np.ndarray], np.ndarray], size=OUTPUT_SIZE) -> DataFrame:
+    """Features that a frozen backbone gives each image: file_id, features; null for undecodable ones.
+
+    ``backbone`` takes one image (3, height, width), resized to ``size``, scaled and
+    normalised, and returns its features. It travels with the task's code, which Spark
+    broadcasts if it is large, and each worker loads it once.
+    """
+    schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("features", T.ArrayType(T.DoubleType()))])
+    ship_package(samples.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, IMAGE_BATCH_ROWS):
+                part = batch.slice(first, IMAGE_BATCH_ROWS)
+                found = []
+                for content in part.column(1):
+                    decoded = decode(content.as_py())
+                    if decoded is None:
+                        found.append(None)
+                        continue
+                    pixels = (resize(decoded[2], *size) / 255 - np.array(MEAN)) / np.array(STD)
+                    found.append(backbone(pixels.transpose(2, 0, 1)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.float64()))], ["file_id", "features"])
+
+    return spread(samples.select("file_id", "content")).mapInArrow(run, schema)
+
+
 _STATS = T.StructType([
     T.StructField("channel", T.IntegerType()),
     T.StructField("n", T.LongType()),

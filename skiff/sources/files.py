@@ -10,6 +10,7 @@ with column expressions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -28,8 +29,22 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
+#: Spellings of the scheme of S3 and of stores that speak its protocol.
+S3_SCHEMES = ("s3", "s3a", "s3n")
+
+
+@cache
+def _s3() -> pafs.FileSystem:
+    """The S3 client of this process; AWS_REGION, AWS_ENDPOINT_URL and the usual credentials apply."""
+    return pafs.S3FileSystem()
+
+
 def filesystem_for(uri: str) -> tuple[pafs.FileSystem, str]:
-    """(file system, path within it) for a URI or a plain local path."""
+    """(file system, path within it) for a URI or a plain local path.
+
+    Names in ``s3a://`` URIs are taken as they are, as Spark writes them: a space or ``%`` in
+    one is that character.
+    """
     if uri.startswith("file:"):
         path = uri[len("file:"):]
         while path.startswith("//"):
@@ -37,19 +52,21 @@ def filesystem_for(uri: str) -> tuple[pafs.FileSystem, str]:
         return pafs.LocalFileSystem(), path.rstrip("/") or "/"
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri.rstrip("/") or "/"
+    scheme, rest = uri.split("://", 1)
+    if scheme in S3_SCHEMES:
+        return _s3(), rest.rstrip("/")
     fs, path = pafs.FileSystem.from_uri(uri)
     return fs, path.rstrip("/")
 
 
 def uri_prefix(uri: str) -> str:
-    """The scheme part to put back in front of paths returned by the file system."""
+    """What to put in front of paths returned by the file system; those of S3 start with the bucket."""
     if uri.startswith("file:"):
         return "file:"
     if "://" not in uri:
         return ""
     scheme, rest = uri.split("://", 1)
-    host = rest.split("/", 1)[0]
-    return f"{scheme}://{host}"
+    return f"{scheme}://" if scheme in S3_SCHEMES else f"{scheme}://{rest.split('/', 1)[0]}"
 
 
 def _list_dirs(root_uri: str):
