@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skiff.functions.numbers import block_weight
 from skiff.functions.paths import collapse_slashes, extension, file_name, join_path, strip_trailing_slash
 from skiff.operators import ledger as L
+from skiff.operators.copying import write_ledgers
 from skiff.operators.balance import balance_files as _balance, effective_caps
 from skiff.operators.listing import (
     current_listing,
@@ -24,7 +25,7 @@ from skiff.operators.listing import (
     path_prefixes,
 )
 from skiff.operators.joins import join_small, small_side
-from skiff.session import checkpoint_root
+from skiff.session import checkpoint_root, scratch_path
 from skiff.sources.tables import Tables
 
 _REQ_COLS = ["request_id", "mode", "destination", "destinations", "checkpoint", "full_refresh",
@@ -437,3 +438,23 @@ def copy_task_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("weight").alias("max_weight"),
         F.avg("weight").alias("mean_weight"),
     ).withColumn("imbalance", F.col("max_weight") / F.col("mean_weight"))
+
+
+def adopt_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledgers of sync requests taken over from marker files of earlier syncs.
+
+    Each request's ledger is stored in the form that ``sync_tree`` reads, so that its first sync
+    copies only files that changed. ``unchanged`` tells which ones it will skip.
+    """
+    t, listing = _inputs(spark, tables_dir)
+    requests = t("copy_requests").where("mode = 'sync' and not coalesce(full_refresh, false) and checkpoint <> ''")
+    found = L.markers_under(L.load_ledger(t("sync_marks")), requests.select("request_id", L.checkpoint_dir("checkpoint").alias("ckpt")))
+    found = found.where("rel_path <> ''").join(L.load_ledger(t("sync_marks")).select("marker_path", "mtime_ms"), "marker_path")
+    sources = requests.select("request_id", strip_trailing_slash("source_path").alias("source"))
+    named = join_small(found, sources, "request_id").withColumn("path", join_path(F.col("source"), F.col("rel_path")))
+    files = listing.select("path", F.col("mtime_ms").alias("listed_ms"))
+    ledgers = named.join(files, "path", "left").select(
+        "request_id", "rel_path", "mtime_ms", F.coalesce(F.col("mtime_ms") == F.col("listed_ms"), F.lit(False)).alias("unchanged")
+    ).checkpoint()
+    write_ledgers(ledgers, scratch_path(spark, "adopted-ledgers"))
+    return ledgers
