@@ -139,7 +139,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """``docs`` without the documents that hold a window of a benchmark item; all columns stay."""
     found = _overlap(docs, benchmark, id_col, text_col, item_col, item_text_col).where("contaminated").select("_row_key")
-    return docs.withColumn("_row_key", F.xxhash64(id_col, text_col)).join(found, "_row_key", "left_anti").drop("_row_key")
+    return docs.join(found, F.xxhash64(docs[id_col], docs[text_col]) == found["_row_key"], "left_anti")
 
 
 def benchmark_overlap_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -222,7 +222,7 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     named ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
-    others = [c for c in pages.columns if c not in (html_col, "text")]
+    others = [c for c in pages.columns if c.lower() not in (html_col.lower(), "text")]
     source = pages.select(*others, F.col(html_col).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.llm.store import stored
+from skiff.llm.store import stored, unused_name
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -32,12 +32,13 @@ def drop_repeated_lines(
     * A row without an id does not count as a document, but loses the repeated lines.
     * Rows that share an id count as one document.
     """
-    keyed = docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
+    row, gone, parts = (unused_name(docs, name) for name in ("_row_key", "_dropped", "_lines"))
+    keyed = docs.withColumn(row, F.xxhash64(id_col, text_col))
     lines = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n")
     found = stored(
-        keyed.select("_row_key", F.col(id_col).alias("id"), F.posexplode(lines).alias("at", "line"))
+        keyed.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.posexplode(lines).alias("at", "line"))
         .where(F.length("line") >= min_chars).withColumn("line", line_key("line")).where(F.length("line") >= min_chars)
-        .select("_row_key", "id", "at", F.xxhash64("line").alias("line")),
+        .select("row", "id", "at", F.xxhash64("line").alias("line")),
         "lines",
     )
     repeated = stored(
@@ -47,20 +48,20 @@ def drop_repeated_lines(
     )
     dropped = (
         found.join(repeated, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
-        .groupBy("_row_key").agg(F.collect_set("at").alias("_dropped"))
+        .groupBy(F.col("row").alias(row)).agg(F.collect_set("at").alias(gone))
     )
-    last = F.size("_lines") - 1
-    left = F.array_except(F.sequence(F.lit(0), last), "_dropped")
+    last = F.size(parts) - 1
+    left = F.array_except(F.sequence(F.lit(0), last), gone)
     return (
-        keyed.join(dropped, "_row_key", "left").withColumn("_lines", lines)
-        .withColumn("n_lines", F.size("_lines").cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
+        keyed.join(dropped, row, "left").withColumn(parts, lines)
+        .withColumn("n_lines", F.size(parts).cast("long"))
+        .withColumn("n_dropped", F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)).cast("long"))
         .withColumn(
             text_col,
-            F.when(F.col("_dropped").isNull(), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-            .otherwise(F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")),
+            F.when(F.col(gone).isNull(), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+            .otherwise(F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n")),
         )
-        .drop("_row_key", "_dropped", "_lines")
+        .drop(row, gone, parts)
     )
 
 

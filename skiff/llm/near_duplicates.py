@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.llm.components import connected_components
-from skiff.llm.store import broadcast_if_small, stored
+from skiff.llm.store import broadcast_if_small, stored, unused_name
 from skiff.llm.words import LOWER, chunks, hash_ranges, mix64, split_words, texts_of, windows
 from skiff.session import ship_package
 
@@ -324,13 +324,14 @@ def drop_near_duplicates(
     All columns stay. Of rows equal in id and text one stays. Texts without words all stay,
     as they are linked with nothing, and so do different texts of a group without any id.
     """
+    row = unused_name(docs, "_row_key")
     kept = (
         _grouped(docs, id_col, text_col, shingle, percent)
-        .where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("key").alias("_row_key")).distinct()
+        .where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("key").alias(row)).distinct()
     )
     return (
-        docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
-        .join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+        docs.withColumn(row, F.xxhash64(id_col, text_col))
+        .join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
     )
 
 

@@ -212,11 +212,8 @@ def drop_rejected(
     section_col: str = "lang", labelled: int = LABELLED,
 ) -> DataFrame:
     """``docs`` without the documents that ``judge_by_text_and_site`` rejects; all columns stay."""
-    rejected = _judged(docs, labels, id_col, text_col, site_col, section_col, labelled).where("reject_probability >= 0.5")
-    return (
-        docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
-        .join(rejected.select(F.col("key").alias("_row_key")), "_row_key", "left_anti").drop("_row_key")
-    )
+    rejected = _judged(docs, labels, id_col, text_col, site_col, section_col, labelled).where("reject_probability >= 0.5").select("key")
+    return docs.join(rejected, F.xxhash64(docs[id_col], docs[text_col]) == rejected["key"], "left_anti")
 
 
 def reject_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
