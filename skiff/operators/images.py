@@ -1,9 +1,8 @@
 """Image operators: decode, resize, crop, flip, scale and normalise, as Arrow-batched tasks.
 
-Pixels are the one place where Python runs: each operator is an Arrow-batched
+Spark's image source decodes the files. Each operator on pixels is an Arrow-batched
 ``mapInPandas``/``mapInArrow`` pass doing NumPy work per image. Keys, labels, order and
-flip draws are Spark columns, so shuffles and joins move ids and compressed bytes,
-never decoded pixels. Every random choice, including the crop boxes drawn inside the
+flip draws are Spark columns, worked out on ids before pixels are joined to them. Every random choice, including the crop boxes drawn inside the
 task (they depend on the decoded size), is a hash of (seed, epoch, file_id, purpose),
 so a retried task redraws the same augmentation.
 """
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skiff.session import ship_package
-from skiff.sources.codecs import decode
+from skiff.session import scratch_path, ship_package
+from skiff.sources.stored_images import read_stored_images
 
 # Per-channel mean and standard deviation (R, G, B) used to normalise tensors.
 MEAN = (0.485, 0.456, 0.406)
@@ -32,13 +31,6 @@ OUTPUT_SIZE = (224, 224)
 IMAGE_BATCH_ROWS = 64
 
 
-def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Split batches so that few decoded images are held at once."""
-    for batch in batches:
-        for first in range(0, len(batch), IMAGE_BATCH_ROWS):
-            yield batch.iloc[first : first + IMAGE_BATCH_ROWS].reset_index(drop=True)
-
-
 def _draw(seed: int, epoch: int, key: int, purpose: str) -> float:
     """The same draw as :func:`skiff.functions.numbers.draw`, for use inside tasks."""
     h = hashlib.md5(f"{seed}:{epoch}:{key}:{purpose}".encode()).hexdigest()
@@ -113,45 +105,36 @@ _DECODED = T.StructType([
 ])
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {k: [] for k in ("file_id", "height", "width", "data", "ok", "converted")}
-        for fid, content in zip(pdf["file_id"], pdf["content"]):
-            r = decode(content)
-            out["file_id"].append(int(fid))
-            if r is None:
-                out["height"].append(None)
-                out["width"].append(None)
-                out["data"].append(None)
-                out["ok"].append(False)
-                out["converted"].append(None)
-            else:
-                h, w, rgb, conv = r
-                out["height"].append(h)
-                out["width"].append(w)
-                out["data"].append(rgb.tobytes())
-                out["ok"].append(True)
-                out["converted"].append(bool(conv))
-        yield pd.DataFrame(out).astype({"height": "Int32", "width": "Int32"})
-
-
 def decode_images(samples: DataFrame, on_error: str = "fail") -> DataFrame:
     """Decode ``content`` of (file_id, content) rows to RGB rasters.
 
-    Adds height, width, data (row-major, R G B interleaved), ok and converted (the
-    source was grey, alpha, palette or 16-bit). With ``on_error='fail'`` an
-    undecodable image fails the job; with ``'mark'`` it gets ok = false and nulls.
+    Returns file_id, height, width, data (row-major, R G B interleaved), ok and converted
+    (the source was grey, alpha, palette or 16-bit). With ``on_error='fail'`` an
+    undecodable image raises ``ValueError``; with ``'mark'`` it gets ok = false and nulls.
+
+    Spark's image source decodes every image once, when this function is called; the
+    rasters are stored, so later steps read only the columns they need.
     """
-    ship_package(samples.sparkSession)
-    decoded = spread(samples.select("file_id", "content")).mapInPandas(lambda batches: _decode_batches(_in_parts(batches)), _DECODED)
-    if on_error == "fail":
-        decoded = decoded.withColumn(
-            "ok", F.when(F.col("ok"), True).otherwise(F.raise_error(F.concat(
-                F.lit("undecodable image, file_id "), F.col("file_id").cast("string"))))
-        )
-    elif on_error != "mark":
+    if on_error not in ("fail", "mark"):
         raise ValueError("on_error must be 'fail' or 'mark'")
-    return decoded
+    spark = samples.sparkSession
+
+    def fn(r):
+        pixels = np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], r["channels"])
+        rgb = np.repeat(pixels, 3, axis=2) if r["channels"] == 1 else pixels[..., 2::-1]
+        return r["file_id"], r["height"], r["width"], rgb.tobytes(), True, r["channels"] != 3 or not r["rgb8"]
+
+    out = scratch_path(spark, "decoded-images")
+    # Large rasters: look at the size of a row group often, not every hundred rows.
+    _map_images(read_stored_images(samples), fn, _DECODED).write.option("parquet.block.size.row.check.min", "4").parquet(out)
+    good = spark.read.schema(_DECODED).parquet(out)
+    bad = samples.select("file_id").join(good.select("file_id"), "file_id", "left_anti")
+    if on_error == "fail":
+        first = bad.first()
+        if first is not None:
+            raise ValueError(f"undecodable image, file_id {first.file_id}")
+        return good
+    return good.unionByName(bad.withColumn("ok", F.lit(False)), allowMissingColumns=True)
 
 
 _ARROW_TYPES = {
@@ -171,12 +154,13 @@ def _arrow_column(values: list, dt: T.DataType) -> pa.Array:
     if isinstance(dt, T.ArrayType) and not isinstance(dt.elementType, (T.StringType, T.BinaryType)):
         np_type = {T.FloatType: np.float32, T.DoubleType: np.float64, T.IntegerType: np.int32,
                    T.LongType: np.int64}[type(dt.elementType)]
-        parts = [np.asarray(v, dtype=np_type).ravel() for v in values]
+        parts = [np.asarray([] if v is None else v, dtype=np_type).ravel() for v in values]
         offsets = np.zeros(len(parts) + 1, dtype=np.int32)
         if parts:
             np.cumsum([len(x) for x in parts], out=offsets[1:])
         flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np_type)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+        missing = pa.array([v is None for v in values], type=pa.bool_())
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=missing)
     return pa.array(values, type=_arrow_type(dt))
 
 
@@ -252,39 +236,25 @@ def resized_values(df: DataFrame, size=OUTPUT_SIZE) -> DataFrame:
     return _map_images(df.select("file_id", "height", "width", "data"), fn, schema)
 
 
-def val_tensors(df: DataFrame, size=OUTPUT_SIZE, extra: tuple[str, ...] = (), from_content: bool = False) -> DataFrame:
-    """Validation transform: resize to ``size``, scale to [0, 1], normalise; channel-major floats.
-
-    With ``from_content`` rows carry compressed ``content``, decoded in the same pass
-    (undecodable rows are dropped).
-    """
+def val_tensors(df: DataFrame, size=OUTPUT_SIZE, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Validation transform: resize to ``size``, scale to [0, 1], normalise; channel-major floats."""
     fields = [T.StructField("file_id", T.LongType())]
     fields += [df.schema[c] for c in extra]
     fields.append(T.StructField("tensor", T.ArrayType(T.FloatType())))
     schema = T.StructType(fields)
 
     def fn(r):
-        if from_content:
-            d = decode(r["content"])
-            if d is None:
-                return None
-            img = d[2]
-        else:
-            img = _raster(r['data'], r['height'], r['width'])
+        img = _raster(r['data'], r['height'], r['width'])
         t = to_chw(resize(img, size[0], size[1]), normalise=True)
         return (int(r['file_id']), *[r[c] for c in extra], t)
 
-    cols = ("file_id", "content") if from_content else ("file_id", "height", "width", "data")
-    return _map_images(df.select(*cols, *extra), fn, schema)
+    return _map_images(df.select("file_id", "height", "width", "data", *extra), fn, schema)
 
 
 def train_augment(df: DataFrame, seed: int, epoch: int, size=OUTPUT_SIZE, as_tensor: bool = True,
-                  flip: bool = True, extra: tuple[str, ...] = (), from_content: bool = False) -> DataFrame:
+                  flip: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Training transform: random resized crop, random horizontal flip (``flip``), then either a
     normalised channel-major tensor (``as_tensor``) or the raster rounded to bytes.
-
-    With ``from_content`` the rows carry compressed ``content`` and are decoded in the
-    same pass (undecodable rows are dropped), so decoded pixels never cross a shuffle.
     """
     fields = [T.StructField("file_id", T.LongType())]
     fields += [df.schema[c] for c in extra]
@@ -299,13 +269,7 @@ def train_augment(df: DataFrame, seed: int, epoch: int, size=OUTPUT_SIZE, as_ten
     schema = T.StructType(fields)
 
     def fn(r):
-        if from_content:
-            d = decode(r["content"])
-            if d is None:
-                return None
-            img = d[2]
-        else:
-            img = _raster(r['data'], r['height'], r['width'])
+        img = _raster(r['data'], r['height'], r['width'])
         key = int(r['file_id'])
         top, left, ch, cw = crop_box(img.shape[0], img.shape[1], seed, epoch, key)
         out = resize(img[top:top + ch, left:left + cw], size[0], size[1])
@@ -318,8 +282,7 @@ def train_augment(df: DataFrame, seed: int, epoch: int, size=OUTPUT_SIZE, as_ten
             payload = np.clip(np.rint(out), 0, 255).astype(np.uint8).tobytes()
         return (key, *[r[c] for c in extra], epoch, top, left, ch, cw, flipped, payload)
 
-    cols = ("file_id", "content") if from_content else ("file_id", "height", "width", "data")
-    return _map_images(df.select(*cols, *extra), fn, schema)
+    return _map_images(df.select("file_id", "height", "width", "data", *extra), fn, schema)
 
 
 def embed_images(samples: DataFrame, backbone: Callable[[np.ndarray], np.ndarray], size=OUTPUT_SIZE) -> DataFrame:
@@ -330,23 +293,14 @@ def embed_images(samples: DataFrame, backbone: Callable[[np.ndarray], np.ndarray
     broadcasts if it is large, and each worker loads it once.
     """
     schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("features", T.ArrayType(T.DoubleType()))])
-    ship_package(samples.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, IMAGE_BATCH_ROWS):
-                part = batch.slice(first, IMAGE_BATCH_ROWS)
-                found = []
-                for content in part.column(1):
-                    decoded = decode(content.as_py())
-                    if decoded is None:
-                        found.append(None)
-                        continue
-                    pixels = (resize(decoded[2], *size) / 255 - np.array(MEAN)) / np.array(STD)
-                    found.append(backbone(pixels.transpose(2, 0, 1)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.float64()))], ["file_id", "features"])
-
-    return spread(samples.select("file_id", "content")).mapInArrow(run, schema)
+    def fn(r):
+        if r["data"] is None:
+            return r["file_id"], None
+        pixels = (resize(_raster(r["data"], r["height"], r["width"]), *size) / 255 - np.array(MEAN)) / np.array(STD)
+        return r["file_id"], backbone(pixels.transpose(2, 0, 1))
+
+    return _map_images(decode_images(samples, on_error="mark").select("file_id", "height", "width", "data"), fn, schema)
 
 
 _STATS = T.StructType([

@@ -9,3 +9,6 @@ IMAGE_ROOT = "s3a://vision-stage-22/tenclass/"
 SEED = 42
 WORLD_SIZE = 4
 BATCH_SIZE = 32
+PHOTO_ROOT = "s3a://field-photos-12/albums/"
+#: Share of photos without a split that go to validation.
+VAL_SHARE = 0.2

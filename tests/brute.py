@@ -12,7 +12,7 @@ import zipfile
 import numpy as np
 import pyarrow.parquet as pq
 
-from skiff.sources.codecs import decode
+from pngs import decode_png as decode
 
 ROOT = "s3a://vision-stage-22/tenclass/"
 EXTS = {"jpg", "jpeg", "png", "ppm", "bmp", "pgm", "tif", "tiff", "webp"}

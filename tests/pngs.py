@@ -1,4 +1,4 @@
-"""A minimal PNG writer for tests: every colour type, bit depth, row filter and Adam7."""
+"""A minimal PNG writer for tests (every colour type, bit depth, row filter and Adam7) and a reader of plain 8-bit PNGs."""
 
 from __future__ import annotations
 
@@ -71,3 +71,28 @@ def encode_png(samples: np.ndarray, color: int, depth: int = 8, ftype: int = -1,
         out += _chunk(b"PLTE", palette.astype(np.uint8).tobytes())
     out += _chunk(b"IDAT", zlib.compress(raw)) + _chunk(b"IEND", b"")
     return out
+
+
+def decode_png(data: bytes) -> tuple[int, int, np.ndarray, bool] | None:
+    """(height, width, RGB pixels, whether they were grey or had alpha) of a complete 8-bit PNG, else None."""
+    if not data or not data.startswith(b"\x89PNG") or not data.endswith(b"IEND\xaeB`\x82"):
+        return None
+    w, h, depth, color, _, _, interlace = struct.unpack(">IIBBBBB", data[16:29])
+    assert depth == 8 and color != 3 and not interlace
+    at, body = 8, b""
+    while at < len(data):
+        (size,) = struct.unpack(">I", data[at:at + 4])
+        if data[at + 4:at + 8] == b"IDAT":
+            body += data[at + 8:at + 8 + size]
+        at += size + 12
+    raw, channels = zlib.decompress(body), {0: 1, 2: 3, 4: 2, 6: 4}[color]
+    rows, above = [], bytes(w * channels)
+    for y in range(h):
+        kind, *row = raw[y * (w * channels + 1):(y + 1) * (w * channels + 1)]
+        for i in range(len(row)):
+            left, corner = (row[i - channels], above[i - channels]) if i >= channels else (0, 0)
+            row[i] = (row[i] + [0, left, above[i], (left + above[i]) >> 1, _paeth(left, above[i], corner)][kind]) & 0xFF
+        rows.append(row)
+        above = row
+    pixels = np.array(rows, dtype=np.uint8).reshape(h, w, channels)
+    return h, w, np.repeat(pixels[..., :1], 3, axis=2) if channels < 3 else pixels[..., :3].copy(), color != 2
