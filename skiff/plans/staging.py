@@ -458,3 +458,30 @@ def adopt_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).checkpoint()
     write_ledgers(ledgers, scratch_path(spark, "adopted-ledgers"))
     return ledgers
+
+
+def move_with_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which files each move with a checkpoint copies, and which it only has to delete.
+
+    A file's listed version is at the target already if a marker or the status log says so.
+    ``skiff.operators.copying.move_tree`` moves a real tree by the same rule.
+    """
+    t, listing = _inputs(spark, tables_dir)
+
+    def overlap(a: str, b: str):
+        one, other = F.concat(a, F.lit("/")), F.concat(b, F.lit("/"))
+        return one.startswith(other) | other.startswith(one)
+
+    requests = t("copy_requests").where("mode = 'move' and destination <> '' and not contains(destination, '{0}')").withColumns({
+        "source": strip_trailing_slash("source_path"), "target": strip_trailing_slash("destination"), "ckpt": L.checkpoint_dir("checkpoint"),
+    }).where(F.col("ckpt").isNotNull() & ~overlap("ckpt", "source") & ~overlap("ckpt", "target"))
+    files = entries_under(listing, requests, ["request_id", "target", "ckpt"]).where(~F.col("is_dir")).withColumn(
+        "marker_path", L.marker_key("ckpt", "rel_path"))
+    marked = L.marker_values(t("sync_marks")).select(F.col("marker_path").alias("key"), F.explode("vals").alias("mtime_ms"), F.lit(True).alias("marked"))
+    logged = t("transfer_log").where("action = 'copied'").select("request_id", "rel_path", "mtime_ms").distinct().withColumn("logged", F.lit(True))
+    found = files.withColumn("key", collapse_slashes("marker_path")).join(marked, ["key", "mtime_ms"], "left").join(
+        logged, ["request_id", "rel_path", "mtime_ms"], "left")
+    return found.select(
+        "request_id", "rel_path", F.concat("target", F.lit("/"), "rel_path").alias("target_path"), "marker_path", "mtime_ms",
+        F.coalesce("marked", "logged", F.lit(False)).alias("confirmed"),
+    ).select("request_id", "rel_path", "target_path", "marker_path", "mtime_ms", (~F.col("confirmed")).alias("copied"))
