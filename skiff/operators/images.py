@@ -59,11 +59,11 @@ def resize(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     return np.einsum("ij,jlc,kl->ikc", wh, x, ww, optimize=True)
 
 
-def to_chw(img: np.ndarray, normalise: bool) -> np.ndarray:
+def to_chw(img: np.ndarray, normalise: bool, mean=MEAN, std=STD) -> np.ndarray:
     """(h, w, 3) 0-255 values to flat channel-major floats in [0, 1], optionally normalised."""
     x = np.asarray(img, dtype=np.float64) / 255.0
     if normalise:
-        x = (x - np.array(MEAN)) / np.array(STD)
+        x = (x - np.array(mean)) / np.array(std)
     return np.ascontiguousarray(x.transpose(2, 0, 1)).astype(np.float32).ravel()
 
 
@@ -236,8 +236,8 @@ def resized_values(df: DataFrame, size=OUTPUT_SIZE) -> DataFrame:
     return _map_images(df.select("file_id", "height", "width", "data"), fn, schema)
 
 
-def val_tensors(df: DataFrame, size=OUTPUT_SIZE, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Validation transform: resize to ``size``, scale to [0, 1], normalise; channel-major floats."""
+def val_tensors(df: DataFrame, size=OUTPUT_SIZE, extra: tuple[str, ...] = (), mean=MEAN, std=STD) -> DataFrame:
+    """Validation transform: resize to ``size``, scale to [0, 1], normalise by ``mean`` and ``std``; channel-major floats."""
     fields = [T.StructField("file_id", T.LongType())]
     fields += [df.schema[c] for c in extra]
     fields.append(T.StructField("tensor", T.ArrayType(T.FloatType())))
@@ -245,7 +245,7 @@ def val_tensors(df: DataFrame, size=OUTPUT_SIZE, extra: tuple[str, ...] = ()) ->
 
     def fn(r):
         img = _raster(r['data'], r['height'], r['width'])
-        t = to_chw(resize(img, size[0], size[1]), normalise=True)
+        t = to_chw(resize(img, size[0], size[1]), True, mean, std)
         return (int(r['file_id']), *[r[c] for c in extra], t)
 
     return _map_images(df.select("file_id", "height", "width", "data", *extra), fn, schema)

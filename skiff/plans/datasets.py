@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.functions.paths import IMAGE_EXTENSIONS, image_extension
-from skiff.operators.images import decode_images
+from skiff.operators.images import channel_stats, decode_images, val_tensors
 from skiff.plans.settings import IMAGE_ROOT, PHOTO_ROOT, VAL_SHARE
 from skiff.session import scratch_path
+from skiff.sources.archives import image_members
 from skiff.sources.image_folder import class_vocabulary, parse_paths
 from skiff.sources.tables import Tables
 
@@ -72,3 +73,35 @@ def import_photo_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     found = publish_images(files, scratch_path(spark, "photo-albums"), keep_copies=True)
     return found.withColumnRenamed("file_id", "photo_id")
+
+
+def prepare_archive_images(archives: DataFrame, folder: str) -> DataFrame:
+    """Labelled images of dataset archives as tensors, normalised by the means and deviations of their own training images.
+
+    ``archives`` has archive_id, uri and content. Returns archive_id, member, split, label and
+    tensor. The constants are stored in ``folder`` as ``channels`` (channel, n_pixels, mean, std),
+    for inputs that a model sees later. ``left_out`` there names archives that cannot be read (no
+    member) and images that cannot be decoded. Without training images, values are only scaled.
+    """
+    spark = archives.sparkSession
+    image_members(archives).withColumn("file_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    parts = F.split("member", "/")
+    images = members.where("member is not null").withColumns({"split": parts[1], "class_name": parts[2]})
+    decoded = decode_images(images.select("file_id", "content"), on_error="mark")
+    good = decoded.where("ok").drop("ok", "converted")
+    members.where("member is null").select("archive_id", "member").unionByName(
+        images.join(decoded.where("not ok").select("file_id"), "file_id").select("archive_id", "member")).write.parquet(f"{folder}/left_out")
+    usable = images.drop("content").join(good.select("file_id"), "file_id")
+    channel_stats(good.join(usable.where("split = 'train'").select("file_id"), "file_id", "left_semi")).write.parquet(f"{folder}/channels")
+    channels = spark.read.parquet(f"{folder}/channels").orderBy("channel").collect()
+    mean, std = [c["mean"] for c in channels] or [0.0] * 3, [c["std"] or 1.0 for c in channels] or [1.0] * 3
+    labelled = usable.join(class_vocabulary(usable), "class_name", "left").select("file_id", "archive_id", "member", "split", "label")
+    extra = ("archive_id", "member", "split", "label")
+    return val_tensors(good.join(labelled, "file_id"), extra=extra, mean=mean, std=std).select(*extra, "tensor")
+
+
+def prepare_archived_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model inputs from the images in newly downloaded dataset archives."""
+    archives = Tables(spark, tables_dir)("dataset_archives").select("archive_id", "uri", "content")
+    return prepare_archive_images(archives, scratch_path(spark, "archived-dataset"))

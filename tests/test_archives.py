@@ -5,6 +5,11 @@ import io
 import tarfile
 import zipfile
 
+import numpy as np
+
+from pngs import encode_png
+from skiff.operators.images import resize
+from skiff.plans.datasets import prepare_archive_images
 from skiff.sources.archives import accepted_members, archive_entries
 
 
@@ -54,3 +59,41 @@ def test_members_rejects_and_last_wins(spark):
         assert (aid, "../escape.txt") not in acc
     assert acc[(1, "top/empty")].is_dir and acc[(2, "top/empty")].is_dir
     assert not any(k[0] in (4, 5) for k in acc)
+
+
+def test_links_do_not_make_an_archive_unreadable(spark):
+    buffer = io.BytesIO()
+    with tarfile.open(fileobj=buffer, mode="w:gz") as tar:
+        info = tarfile.TarInfo("top/a.txt")
+        info.size = 5
+        tar.addfile(info, io.BytesIO(b"bytes"))
+        # A link outside the archive is made up for the test.
+        for name, kind, target in [("top/hard", tarfile.LNKTYPE, "top/a.txt"), ("top/soft", tarfile.SYMTYPE, "a.txt"),
+                                   ("top/out", tarfile.SYMTYPE, "../../etc/hosts"), ("top/gone", tarfile.LNKTYPE, "top/none")]:
+            info = tarfile.TarInfo(name)
+            info.type, info.linkname = kind, target
+            tar.addfile(info)
+    rows = spark.createDataFrame([(1, "a.tgz", buffer.getvalue())], "archive_id long, uri string, content binary")
+    found = {r.member: r["size"] for r in accepted_members(archive_entries(rows)).collect()}
+    assert found == {"top/a.txt": 5, "top/hard": 5, "top/soft": 5, "top/out": 0, "top/gone": 0}
+
+
+def test_archived_images_are_normalised_by_their_own_pixels(spark, scratch):
+    rng = np.random.default_rng(3)
+    pixels = [rng.integers(0, 256, size=(h, 6, 3)) for h in (4, 5, 6, 7)]
+    old, oak, ash, val = (encode_png(p, 2) for p in pixels)
+    tgz = make_tar([("top/train/oak/a.png", old), ("top/val/elm/b.PNG", val), ("top/train/oak/a.png", oak), ("top/train/oak/cut.png", oak[:40])], gz=True)
+    archives = spark.createDataFrame([
+        (1, "x/one.tgz", tgz), (2, "x/two.zip", make_zip([("t/train/ash/c.png", ash), ("t/../ash/d.png", ash), ("note.txt", b"n")])),
+        (3, "x/cut.tgz", tgz[:50]), (4, "x/none.rar", b""),
+    ], "archive_id long, uri string, content binary")
+    rows = {(r.archive_id, r.member): r for r in prepare_archive_images(archives, f"{scratch}/out").collect()}
+    train = np.concatenate([p.reshape(-1, 3) for p in pixels[1:3]]) / 255
+    expected = {(1, "top/train/oak/a.png"): ("train", 1, pixels[1]), (2, "t/train/ash/c.png"): ("train", 0, pixels[2]),
+                (1, "top/val/elm/b.PNG"): ("val", None, pixels[3])}
+    assert rows.keys() == expected.keys()
+    for key, (split, label, image) in expected.items():
+        tensor = ((resize(image, 224, 224) / 255 - train.mean(0)) / train.std(0)).transpose(2, 0, 1).ravel()
+        assert (rows[key].split, rows[key].label) == (split, label) and np.allclose(rows[key].tensor, tensor, atol=1e-5)
+    left = {(r.archive_id, r.member) for r in spark.read.parquet(f"{scratch}/out/left_out").collect()}
+    assert left == {(1, "top/train/oak/cut.png"), (3, None), (4, None)}
