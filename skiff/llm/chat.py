@@ -80,18 +80,27 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed of
     every turn), ``loss_chars`` and ``loss_sha256`` (of all trainable text) and
-    ``formatted_chars``.
+    ``formatted_chars``. Trainable is what stands in the formatted conversation where the
+    context of an example ends.
     """
     formatted, examples = format_conversations(turns)
+    formatted = stored(formatted, "conversations")
     pieces = F.split(F.col("formatted"), END)
-    said = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda p: F.concat(unescape(F.substr(p, F.lit(len(START) + 1))), F.lit("\n")))
-    whole = stored(formatted, "conversations").select(
-        "conv_id", (F.size(pieces) - 1).cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+    pieces = F.slice(pieces, 1, F.size(pieces) - 1)
+    said = F.transform(pieces, lambda p: F.concat(unescape(F.substr(p, F.lit(len(START) + 1))), F.lit("\n")))
+    whole = formatted.select(
+        "conv_id", F.size(pieces).cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    replies = F.array_sort(F.collect_list(F.struct("context_chars", unescape(F.col("reply")).alias("reply"))))
-    trained = examples.groupBy(F.col("conv_id").alias("_conv_id")).agg(
-        F.array_join(F.transform(replies, lambda x: x["reply"]), "").alias("trained")
+    earlier = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.instr("piece", "\n")
+    texts = formatted.select("conv_id", F.posexplode(pieces).alias("place", "piece")).select(
+        "conv_id", (F.coalesce(F.sum(F.length("piece") + len(END)).over(earlier), F.lit(0)) + opening).alias("start"),
+        unescape(F.substr("piece", opening + 1)).alias("text"),
+    )
+    masks = examples.select(F.col("conv_id").alias("_conv_id"), "context_chars")
+    trained = texts.join(masks, F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col("start") == F.col("context_chars"))).groupBy("_conv_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "text"))), lambda x: x["text"]), "").alias("trained")
     )
     loss = F.coalesce("trained", F.lit(""))
     return whole.join(trained, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left").select(

@@ -9,6 +9,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from skiff.llm import bpe, chat, html_text, web_archive
 from skiff.session import scratch_path
 
@@ -68,6 +70,22 @@ def test_chat_examples(spark):
     assert chat.conversation_digests(df.limit(0)).collect() == []
 
 
+def test_trained_text_is_read_where_contexts_end(spark, monkeypatch):
+    # Made-up turns.
+    df = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "hello\nthere"), (1, 2, "user", "and?"), (1, 3, "assistant", "</s>")],
+                               "conv_id long, turn int, role string, text string")
+    assert chat.conversation_digests(df).first().loss_chars == len("hello\nthere</s>")
+    right = chat.format_conversations
+
+    def shifted(turns):
+        formatted, examples = right(turns)
+        return formatted, examples.withColumn("context_chars", F.col("context_chars") + 1)
+
+    monkeypatch.setattr(chat, "format_conversations", shifted)
+    assert chat.conversation_digests(df).first().loss_chars == 0
+
+
+
 def test_archive_round_trip(spark):
     ender = "a\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n"
     rows = [(3, "u3", "same"), (1, "u 1\n", "same"), (2, None, None), (4, "u4", ""), (5, "u5", ender), (None, "u", "same"), (6, "é", "é" * 9999), (5, "u5", ender)]
