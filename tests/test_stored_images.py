@@ -8,6 +8,7 @@ import pytest
 from pngs import encode_png
 from skiff.operators.images import decode_images
 from skiff.plans.datasets import publish_images
+from skiff.sources.stored_images import read_stored_images
 
 RNG = np.random.default_rng(7)
 
@@ -90,3 +91,19 @@ def test_published_and_left_out_files_are_the_folder(spark, scratch):
                     9: "bad_extension", 10: "undecodable"}
     copies = {(r.file_id, r.label, len(r.data)) for r in publish_images(files, f"{scratch}/all", keep_copies=True).collect()}
     assert copies == {(1, 0, 48), (2, 1, 48), (3, 0, 48), (4, 0, 48)}
+
+
+def test_many_small_images_share_tasks(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    images = {i: RNG.integers(0, 256, (2, 3, 3), dtype=np.uint8) for i in range(tasks + 20)}
+    files = spark.createDataFrame([(i, bytearray(encode_png(img, 2))) for i, img in images.items()], "file_id long, content binary")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")  # one small file for each part of the scan
+    try:
+        read = read_stored_images(files)
+        assert read.rdd.getNumPartitions() == tasks
+        found = {r.file_id: bytes(r.data) for r in read.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == {i: img[:, :, ::-1].tobytes() for i, img in images.items()}
