@@ -1,10 +1,11 @@
 """Stored ledgers of repeated syncs, and names of files in object stores."""
 
 import os
+from pathlib import Path
 
 import pyarrow.fs as pafs
 
-from skiff.operators.copying import mirrored_files, read_ledger, sync_tree, write_ledger
+from skiff.operators.copying import mirrored_files, read_ledger, sync_tree, write_ledger, write_ledgers
 from skiff.sources.files import filesystem_for, uri_prefix
 
 
@@ -34,3 +35,12 @@ def test_names_in_object_stores():
         assert isinstance(store, pafs.S3FileSystem) and path == "bucket/a folder/100%/x%20y.txt"
         assert uri_prefix(f"{scheme}://bucket/a folder") + path == f"{scheme}://bucket/a folder/100%/x%20y.txt"
     assert filesystem_for("s3a://bucket/")[1] == "bucket"
+
+
+def test_ledgers_of_many_requests_are_not_cut_into_a_file_for_each_task(spark, scratch):
+    rows = spark.range(240).selectExpr("id % 3 as request_id", "concat('f', id) as rel_path", "id as mtime_ms").repartition(8).checkpoint()
+    write_ledgers(rows, f"{scratch}/ledgers")
+    assert len(list(Path(scratch).rglob("*.parquet"))) == 3
+    for request in range(3):
+        found = read_ledger(spark, f"{scratch}/ledgers/request_id={request}").collect()
+        assert {(r.rel_path, r.mtime_ms) for r in found} == {(f"f{i}", i) for i in range(request, 240, 3)}
