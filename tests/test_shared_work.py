@@ -55,3 +55,12 @@ def test_entries_of_many_requests_come_from_many_tasks(spark, tables):
     found = entries_under(listing, spark.read.parquet(f"{tables}/copy_requests.parquet"), ["request_id"])
     assert found.count() == 6 * N
     assert tasks_with_rows(found) > 8
+
+
+def test_logits_of_many_models_come_from_many_tasks(spark):
+    features = spark.range(N).select(F.col("id").alias("file_id"), F.lit("b").alias("backbone")).distinct().withColumn("features", F.array(F.lit(2.0)))
+    layer = F.array(F.struct(F.lit(0).alias("class_index"), F.array(F.lit(3.0)).alias("weights"), F.lit(1.0).alias("bias")))
+    models = spark.range(6).select(F.col("id").cast("string").alias("run_id"), F.lit("b").alias("backbone"), layer.alias("layer"))
+    logits = apply_heads(features, models)
+    assert {tuple(r.logits) for r in logits.collect()} == {(7.0,)} and logits.count() == 6 * N
+    assert tasks_with_rows(logits) > 8
