@@ -64,3 +64,10 @@ def test_logits_of_many_models_come_from_many_tasks(spark):
     logits = apply_heads(features, models)
     assert {tuple(r.logits) for r in logits.collect()} == {(7.0,)} and logits.count() == 6 * N
     assert tasks_with_rows(logits) > 8
+
+
+def test_requests_pack_one_list_of_files_by_their_own_caps(spark):
+    files = spark.createDataFrame([(1, f"f{i}", 10) for i in range(6)], "request_id long, rel_path string, size long")
+    caps = spark.createDataFrame([(1, 2, 0, 1), (2, 3, 0, 1)], "request_id long, cap_paths long, max_bytes_eff long, files_of long")
+    bins = balance_files(files, caps).groupBy("request_id", "bin").count()
+    assert {tuple(r) for r in bins.collect()} == {(1, 0, 2), (1, 1, 2), (1, 2, 2), (2, 0, 3), (2, 1, 3)}
