@@ -71,3 +71,12 @@ def test_requests_pack_one_list_of_files_by_their_own_caps(spark):
     caps = spark.createDataFrame([(1, 2, 0, 1), (2, 3, 0, 1)], "request_id long, cap_paths long, max_bytes_eff long, files_of long")
     bins = balance_files(files, caps).groupBy("request_id", "bin").count()
     assert {tuple(r) for r in bins.collect()} == {(1, 0, 2), (1, 1, 2), (1, 2, 2), (2, 0, 3), (2, 1, 3)}
+
+
+def test_task_balance_lists_shared_files_once(spark, tables, monkeypatch):
+    listed = []
+    real = staging._balance
+    monkeypatch.setattr(staging, "_balance", lambda files, caps: listed.append(files.count()) or real(files, caps))
+    rows = staging.copy_task_balance(spark, tables).collect()
+    assert {(r.request_id, r.n_tasks, r.max_files) for r in rows} == {(r, -(-N // r), r) for r in range(1, 7)}
+    assert listed == [N]
