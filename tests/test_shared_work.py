@@ -80,3 +80,9 @@ def test_task_balance_lists_shared_files_once(spark, tables, monkeypatch):
     rows = staging.copy_task_balance(spark, tables).collect()
     assert {(r.request_id, r.n_tasks, r.max_files) for r in rows} == {(r, -(-N // r), r) for r in range(1, 7)}
     assert listed == [N]
+
+
+def test_sync_compares_shared_files_once(spark, tables, seen):
+    rows = staging.incremental_sync(spark, tables).groupBy("request_id", "copied").count().collect()
+    assert {tuple(r) for r in rows} == {(r, copied, N // 2) for r in range(1, 7) for copied in (True, False)}
+    assert seen["classify_changes"] == N
