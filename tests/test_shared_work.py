@@ -82,6 +82,12 @@ def test_task_balance_lists_shared_files_once(spark, tables, monkeypatch):
     assert listed == [N]
 
 
+def test_task_plan_compares_shared_files_once(spark, tables, seen):
+    rows = staging.copy_task_plan(spark, tables).groupBy("request_id").agg(F.sum("n_files"), F.max("n_files"), F.sum("n_bytes")).collect()
+    assert {tuple(r) for r in rows} == {(r, N // 2, r, sum(range(100 + N // 2, 100 + N))) for r in range(1, 7)}
+    assert seen["classify_changes"] == N
+
+
 def test_sync_compares_shared_files_once(spark, tables, seen):
     rows = staging.incremental_sync(spark, tables).groupBy("request_id", "copied").count().collect()
     assert {tuple(r) for r in rows} == {(r, copied, N // 2) for r in range(1, 7) for copied in (True, False)}
