@@ -92,3 +92,9 @@ def test_sync_compares_shared_files_once(spark, tables, seen):
     rows = staging.incremental_sync(spark, tables).groupBy("request_id", "copied").count().collect()
     assert {tuple(r) for r in rows} == {(r, copied, N // 2) for r in range(1, 7) for copied in (True, False)}
     assert seen["classify_changes"] == N
+
+
+def test_stale_markers_are_looked_up_once(spark, tables, seen):
+    rows = staging.stale_marks(spark, tables).collect()
+    assert {(r.request_id, r.rel_path) for r in rows} == {(r, "f99") for r in range(1, 7)} and len(rows) == 6
+    assert seen["markers_under"] == 1
