@@ -107,3 +107,13 @@ def test_many_small_images_share_tasks(spark):
     finally:
         spark.conf.set(setting, before)
     assert found == {i: img[:, :, ::-1].tobytes() for i, img in images.items()}
+
+
+def test_reading_images_generates_no_code_for_each(spark):
+    files = spark.createDataFrame([(1, bytearray(encode_png(RNG.integers(0, 256, (2, 3, 3), dtype=np.uint8), 2)))], "file_id long, content binary")
+    mode, zone = "spark.sql.codegen.factoryMode", "spark.sql.session.timeZone"
+    before = spark.conf.get(mode)
+    read = read_stored_images(files)
+    assert read.sparkSession.conf.get(mode) == "NO_CODEGEN" and read.count() == 1
+    assert read.sparkSession.conf.get(zone) == spark.conf.get(zone)
+    assert spark.conf.get(mode) == before != "NO_CODEGEN"
