@@ -35,19 +35,26 @@ def hidden_layer_gradient(arrays: dict[str, np.ndarray], x: np.ndarray, y: np.nd
     return loss, {"W1": back.T @ x, "b1": back.sum(axis=0), "W2": error.T @ hidden, "b2": error.sum(axis=0)}
 
 
+# Rows of responses that a convolution works out at once: their patches stay in a core's cache.
+ROWS_AT_ONCE = 8
+
+
 def convolution(filters: np.ndarray, stride: int, padding: int) -> Callable[[np.ndarray], np.ndarray]:
     """A backbone of one convolution: the mean positive response of each filter (k, channels, rows, columns).
 
     Returns a function of one image (channels, height, width). The image's patches are laid
-    out as a matrix, so that all responses are one matrix product.
+    out as matrices of a few rows of responses each, so that all responses are matrix products.
     """
     k, _, height, width = filters.shape
-    weights = filters.reshape(k, -1).T
+    weights, rows = filters.reshape(k, -1), ROWS_AT_ONCE
 
     def features(image: np.ndarray) -> np.ndarray:
         padded = np.pad(image, ((0, 0), (padding, padding), (padding, padding)))
         patches = np.lib.stride_tricks.sliding_window_view(padded, (height, width), axis=(1, 2))[:, ::stride, ::stride]
-        responses = patches.transpose(1, 2, 0, 3, 4).reshape(-1, weights.shape[0]) @ weights
-        return np.maximum(responses, 0).mean(axis=0)
+        total = np.zeros(k)
+        for first in range(0, patches.shape[1], rows):
+            responses = weights @ patches[:, first:first + rows].transpose(0, 3, 4, 1, 2).reshape(weights.shape[1], -1)
+            total += np.maximum(responses, 0, out=responses).sum(axis=1)
+        return total / (patches.shape[1] * patches.shape[2])
 
     return features

@@ -1,5 +1,7 @@
 """Models given by the caller: gradients against finite differences, training and scoring on rows the test builds."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -60,3 +62,15 @@ def test_backbone_features_equal_a_direct_convolution(spark):
         for k in range(2)
     ]
     assert found[1] == pytest.approx(direct) and found[1] == found[4] and found[2] is None and found[3] is None
+
+
+def test_convolution_holds_the_patches_of_a_few_rows():
+    image, filters = np.random.default_rng(5).normal(size=(3, 150, 90)), np.random.default_rng(6).normal(size=(9, 3, 7, 7))
+    patches = np.lib.stride_tricks.sliding_window_view(image, (7, 7), axis=(1, 2))
+    expected = np.maximum(np.einsum("cijyx,kcyx->kij", patches, filters, optimize=True), 0).mean(axis=(1, 2))
+    tracemalloc.start()
+    found = convolution(filters, stride=1, padding=0)(image)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
+    assert most < 147 * 8 * 144 * 84 / 4  # a quarter of all patches
