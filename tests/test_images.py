@@ -1,6 +1,7 @@
 """Image operators against brute-force NumPy on small images the test builds."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -138,3 +139,14 @@ def test_read_image_folder_from_disk(spark, scratch):
     got = sorted((r.split, r.class_name, r.file_name, r.label) for r in s.collect())
     assert got == [("train", "cat", "B.PNG", 0), ("train", "cat", "a.png", 0), ("train", "dog", "c.png", 1),
                    ("val", "cat", "d.png", 0)]
+
+
+def test_a_tensor_is_made_without_copies_of_every_step():
+    values = np.random.default_rng(4).uniform(0, 255, (60, 50, 3))
+    expected = ((values / 255 - np.array(I.MEAN)) / np.array(I.STD)).transpose(2, 0, 1).astype(np.float32).ravel()
+    tracemalloc.start()
+    found = I.to_chw(values, normalise=True)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(found, expected)
+    assert most < 2 * values.nbytes
