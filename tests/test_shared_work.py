@@ -82,6 +82,18 @@ def test_task_balance_lists_shared_files_once(spark, tables, monkeypatch):
     assert listed == [N]
 
 
+def test_task_balance_packs_files_once_for_equal_caps(spark, tables, monkeypatch):
+    requests = spark.read.parquet(f"{tables}/copy_requests.parquet")
+    again = spark.createDataFrame(requests.collect(), requests.schema).withColumn("request_id", F.col("request_id") + 10)
+    again.write.mode("append").parquet(f"{tables}/copy_requests.parquet")
+    packed = []
+    real = staging._balance
+    monkeypatch.setattr(staging, "_balance", lambda files, caps: packed.append(caps.count()) or real(files, caps))
+    rows = staging.copy_task_balance(spark, tables).collect()
+    assert {(r.request_id, r.n_tasks, r.max_files) for r in rows} == {(r + more, -(-N // r), r) for r in range(1, 7) for more in (0, 10)}
+    assert len(rows) == 12 and packed == [6]
+
+
 def test_task_plan_compares_shared_files_once(spark, tables, seen):
     rows = staging.copy_task_plan(spark, tables).groupBy("request_id").agg(F.sum("n_files"), F.max("n_files"), F.sum("n_bytes")).collect()
     assert {tuple(r) for r in rows} == {(r, N // 2, r, sum(range(100 + N // 2, 100 + N))) for r in range(1, 7)}
